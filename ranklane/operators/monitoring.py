@@ -245,3 +245,140 @@ def events_per_minute(events: DataFrame, as_of, minutes: int = 15) -> DataFrame:
     """Events per minute and type over ``(as_of - minutes, as_of]``."""
     ev = distinct_events(events.where(trailing(F.col("ts"), as_of, minutes * 60)).select("event_id", "ts", "event_type"))
     return ev.groupBy(truncate_to(F.col("ts"), 60).alias("minute"), "event_type").agg(F.count(F.lit(1)).alias("events"))
+
+
+# Reference SQL (DuckDB dialect) for the default parameters, used to test the
+# operators above against an independent formulation.
+
+_SLOTS_SQL = "SELECT DISTINCT ON (request_id, rank) * FROM served_slots"
+_AS_OF_SQL = "TIMESTAMPTZ '2025-03-31 00:00:00+00'"
+
+SERVED_COUNTS_SQL = f"""
+WITH s AS ({_SLOTS_SQL})
+SELECT item_id, count(*) AS served FROM s GROUP BY item_id
+"""
+
+MOST_SERVED_SQL = f"""
+WITH s AS ({_SLOTS_SQL}), c AS (SELECT item_id, count(*) AS served FROM s GROUP BY item_id)
+SELECT CAST(row_number() OVER (ORDER BY served DESC, item_id) AS INTEGER) AS rank, item_id, served
+FROM c ORDER BY served DESC, item_id LIMIT 15
+"""
+
+TOP_SHARE_SQL = f"""
+WITH s AS ({_SLOTS_SQL}), c AS (SELECT item_id, count(*) AS served FROM s GROUP BY item_id),
+r AS (SELECT served, row_number() OVER (ORDER BY served DESC) AS i FROM c)
+SELECT coalesce(sum(served) FILTER (WHERE i <= 10) / nullif(sum(served), 0), 0)::DOUBLE AS share,
+       CAST(coalesce(sum(served), 0) AS BIGINT) AS slots
+FROM r
+"""
+
+CATALOG_COVERAGE_SQL = f"""
+WITH s AS ({_SLOTS_SQL}),
+a AS (SELECT count(DISTINCT item_id) AS served_items FROM s),
+b AS (SELECT count(*) AS catalog_items FROM item_catalog)
+SELECT served_items, catalog_items,
+  CASE WHEN served_items = 0 THEN 0.0 ELSE least(coalesce(served_items / nullif(catalog_items, 0), 1.0), 1.0) END::DOUBLE AS coverage
+FROM a, b
+"""
+
+SERVED_GINI_SQL = f"""
+WITH s AS ({_SLOTS_SQL}), c AS (SELECT item_id, count(*) AS served FROM s GROUP BY item_id),
+r AS (SELECT served, row_number() OVER (ORDER BY served) AS i FROM c)
+SELECT count(*) AS items,
+  CASE WHEN count(*) = 0 OR sum(served) = 0 THEN 0.0
+       ELSE 2.0 * sum(i * served) / (count(*) * sum(served)) - (count(*) + 1.0) / count(*) END::DOUBLE AS gini
+FROM r
+"""
+
+RETRIEVAL_SOURCE_MIX_SQL = f"""
+WITH s AS ({_SLOTS_SQL}), c AS (SELECT retrieved_via, count(*) AS slots FROM s GROUP BY retrieved_via)
+SELECT retrieved_via, slots, (slots / sum(slots) OVER ())::DOUBLE AS share FROM c
+"""
+
+SCORES_LONG_SQL = f"""
+WITH s AS ({_SLOTS_SQL})
+SELECT request_id, rank, item_id, 'heuristic' AS ranker, score AS value FROM s WHERE score IS NOT NULL
+UNION ALL
+SELECT request_id, rank, item_id, 'model' AS ranker, model_score AS value FROM s WHERE model_score IS NOT NULL
+"""
+
+SCORE_DIVERSITY_SQL = f"""
+WITH s AS ({_SLOTS_SQL})
+SELECT request_id, count(*) AS slots, count(DISTINCT score) AS distinct_scores,
+       count(DISTINCT model_score) AS distinct_model_scores
+FROM s GROUP BY request_id
+"""
+
+_FIVE_MIN = "to_timestamp(floor(epoch_us(ts) / 300000000) * 300)"
+
+STAGE_LATENCY_SQL = f"""
+WITH t AS (SELECT {_FIVE_MIN} AS window_start, stage, seconds FROM stage_timings),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_start, stage ORDER BY seconds) AS i,
+             count(*) OVER (PARTITION BY window_start, stage) AS n FROM t)
+SELECT window_start, stage, count(*) AS samples,
+  min(seconds) FILTER (WHERE i >= ceil(0.5 * n)) AS p50,
+  min(seconds) FILTER (WHERE i >= ceil(0.95 * n)) AS p95,
+  min(seconds) FILTER (WHERE i >= ceil(0.99 * n)) AS p99
+FROM r GROUP BY window_start, stage
+"""
+
+REQUEST_RATE_SQL = f"""
+SELECT {_FIVE_MIN} AS window_start, cold_start, count(*) AS requests, (count(*) / 300.0)::DOUBLE AS rate
+FROM rec_requests WHERE status = 200 GROUP BY 1, 2
+"""
+
+COLD_START_SHARE_SQL = """
+SELECT to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS hour, count(*) AS requests,
+  count(*) FILTER (WHERE cold_start) AS cold,
+  (count(*) FILTER (WHERE cold_start) / count(*))::DOUBLE AS share
+FROM rec_requests WHERE status = 200 GROUP BY 1
+"""
+
+_HITS_SQL = f"""
+h AS (SELECT request_id, bool_or(retrieved_via = 'two_tower') AS hit FROM ({_SLOTS_SQL}) GROUP BY request_id),
+e AS (SELECT q.request_id, q.retrieval_mode, coalesce(h.hit, false) AS hit
+      FROM rec_requests q LEFT JOIN h USING (request_id) WHERE q.status = 200 AND q.tower_eligible)
+"""
+
+TOWER_HIT_RATE_SQL = f"""
+WITH {_HITS_SQL}
+SELECT retrieval_mode, count(*) AS eligible, count(*) FILTER (WHERE hit) AS hits,
+  (count(*) FILTER (WHERE hit) / nullif(count(*), 0))::DOUBLE AS hit_rate
+FROM e GROUP BY retrieval_mode
+"""
+
+SERVING_HEALTH_REPORT_SQL = f"""
+WITH {_HITS_SQL},
+cov AS ({CATALOG_COVERAGE_SQL}),
+g AS ({SERVED_GINI_SQL}),
+t AS ({TOP_SHARE_SQL}),
+q AS (SELECT count(*) AS requests, count(*) FILTER (WHERE cold_start) AS cold FROM rec_requests WHERE status = 200),
+x AS (SELECT count(*) AS eligible, count(*) FILTER (WHERE hit) AS hits FROM e)
+SELECT cov.coverage, g.gini, t.share AS top_ten_share,
+  (q.cold / nullif(q.requests, 0))::DOUBLE AS cold_share,
+  (x.hits / nullif(x.eligible, 0))::DOUBLE AS tower_hit_rate,
+  q.requests
+FROM cov, g, t, q, x
+"""
+
+_TRAILING_SQL = "SELECT DISTINCT ON (event_id, ts) * FROM event_log WHERE ts > {as_of} - INTERVAL {s} SECOND AND ts <= {as_of}"
+
+FUNNEL_COUNTS_SQL = f"""
+WITH ev AS ({_TRAILING_SQL.format(as_of=_AS_OF_SQL, s=60)}),
+t(event_type) AS (VALUES ('impression'), ('click'), ('add_to_cart'), ('purchase'))
+SELECT t.event_type, count(ev.event_id) AS events FROM t LEFT JOIN ev USING (event_type) GROUP BY t.event_type
+"""
+
+STREAM_CTR_SQL = f"""
+WITH ev AS ({_TRAILING_SQL.format(as_of=_AS_OF_SQL, s=3600)})
+SELECT count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+  count(*) FILTER (WHERE event_type = 'click') AS clicks,
+  coalesce(count(*) FILTER (WHERE event_type = 'click') / nullif(count(*) FILTER (WHERE event_type = 'impression'), 0), 0)::DOUBLE AS ctr
+FROM ev
+"""
+
+EVENTS_PER_MINUTE_SQL = f"""
+WITH ev AS ({_TRAILING_SQL.format(as_of=_AS_OF_SQL, s=900)})
+SELECT to_timestamp(floor(epoch_us(ts) / 60000000) * 60) AS minute, event_type, count(*) AS events
+FROM ev GROUP BY 1, 2
+"""

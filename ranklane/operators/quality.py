@@ -159,3 +159,102 @@ def validate_log(events: DataFrame, items: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("threshold"), "passed",
     )
     return checks.unionByName(overall)
+
+
+# Reference SQL (DuckDB dialect), used to test the audits above.
+
+_EV_SQL = "SELECT DISTINCT ON (event_id, ts) * FROM event_log"
+
+ORPHAN_CLICKS_SQL = f"""
+WITH ev AS ({_EV_SQL})
+SELECT event_id, ts, impression_id FROM ev c WHERE event_type = 'click'
+  AND NOT EXISTS (SELECT 1 FROM event_log i WHERE i.event_type = 'impression' AND i.impression_id = c.impression_id)
+"""
+
+ORPHAN_PURCHASES_SQL = f"""
+WITH ev AS ({_EV_SQL})
+SELECT event_id, ts, impression_id FROM ev p WHERE event_type = 'purchase'
+  AND NOT EXISTS (SELECT 1 FROM event_log c WHERE c.event_type = 'click' AND c.impression_id = p.impression_id)
+"""
+
+MISSING_ITEMS_SQL = """
+SELECT item_id, count(*) AS events FROM event_log e
+WHERE NOT EXISTS (SELECT 1 FROM item_catalog c WHERE c.item_id = e.item_id) GROUP BY item_id
+"""
+
+EXPOSURE_INDEX_SQL = f"""
+WITH ev AS ({_EV_SQL})
+SELECT event_id, session_id, item_id,
+  CAST(row_number() OVER (PARTITION BY session_id, item_id ORDER BY ts, event_id) AS INTEGER) AS exposure
+FROM ev WHERE event_type = 'impression'
+"""
+
+_CLICKED_SQL = f"""
+ev AS ({_EV_SQL}),
+ci AS (SELECT DISTINCT impression_id FROM event_log WHERE event_type = 'click' AND impression_id IS NOT NULL),
+im AS (SELECT ev.*, ci.impression_id IS NOT NULL AS clicked,
+         row_number() OVER (PARTITION BY session_id, item_id ORDER BY ts, event_id) AS n
+       FROM ev LEFT JOIN ci USING (impression_id) WHERE event_type = 'impression')
+"""
+
+CTR_BY_POSITION_SQL = f"""
+WITH {_CLICKED_SQL}
+SELECT position, count(*) AS impressions, count(*) FILTER (WHERE clicked) AS clicks,
+  (count(*) FILTER (WHERE clicked) / count(*))::DOUBLE AS ctr
+FROM im GROUP BY position
+"""
+
+FATIGUE_CURVE_SQL = f"""
+WITH {_CLICKED_SQL},
+c AS (SELECT CAST(n AS INTEGER) AS n, count(*) AS impressions, count(*) FILTER (WHERE clicked) AS clicks,
+        (count(*) FILTER (WHERE clicked) / count(*))::DOUBLE AS ctr FROM im WHERE n <= 4 GROUP BY n),
+f AS (SELECT max(ctr) FILTER (WHERE n = 1) AS first FROM c),
+r AS (SELECT c.*, CASE WHEN coalesce(f.first, 0) = 0 THEN 0.0 ELSE c.ctr / f.first END AS relative,
+        pow(0.55, c.n - 1) AS expected FROM c, f)
+SELECT n, impressions, clicks, ctr, relative, expected, impressions >= 5000 AS judged,
+  abs(relative - expected) < 0.12 AS within FROM r
+"""
+
+DIURNAL_PROFILE_SQL = f"""
+WITH ev AS ({_EV_SQL})
+SELECT CAST(floor(epoch_us(ts) / 3600000000) % 24 AS INTEGER) AS hour, count(*) AS impressions
+FROM ev WHERE event_type = 'impression' GROUP BY 1
+"""
+
+EVENT_TYPE_SUMMARY_SQL = f"""
+WITH ev AS ({_EV_SQL})
+SELECT event_type, count(*) AS events, max(ts) AS latest_ts FROM ev GROUP BY event_type
+"""
+
+LOG_COVERAGE_SQL = f"""
+WITH ev AS ({_EV_SQL})
+SELECT count(DISTINCT user_id) AS users, count(DISTINCT item_id) AS items, count(DISTINCT session_id) AS sessions,
+  CAST(to_timestamp(floor(epoch(min(ts)) / 86400) * 86400) AS DATE) AS first_date,
+  CAST(to_timestamp(floor(epoch(max(ts)) / 86400) * 86400) AS DATE) AS last_date
+FROM ev
+"""
+
+VALIDATE_LOG_SQL = f"""
+WITH {_CLICKED_SQL},
+pos AS (SELECT position, count(*) FILTER (WHERE clicked) / count(*) AS ctr FROM im GROUP BY position),
+fc AS ({FATIGUE_CURVE_SQL}),
+checks AS (
+  SELECT 'orphan_clicks' AS "check", (SELECT count(*) FROM ({ORPHAN_CLICKS_SQL}))::DOUBLE AS observed, 0.0 AS threshold
+  UNION ALL SELECT 'orphan_purchases', (SELECT count(*) FROM ({ORPHAN_PURCHASES_SQL}))::DOUBLE, 0.0
+  UNION ALL SELECT 'missing_items', (SELECT count(*) FROM ({MISSING_ITEMS_SQL}))::DOUBLE, 0.0
+  UNION ALL SELECT 'position_bias',
+    ((SELECT ctr FROM pos ORDER BY position LIMIT 1) / nullif((SELECT ctr FROM pos ORDER BY position DESC LIMIT 1), 0))::DOUBLE, 1.8
+  UNION ALL SELECT 'fatigue', (SELECT count(*) FILTER (WHERE judged AND NOT within) FROM fc)::DOUBLE, 0.0
+  UNION ALL SELECT 'diurnal', (SELECT (max(impressions) / nullif(min(impressions), 0))::DOUBLE FROM ({DIURNAL_PROFILE_SQL})), 2.0
+),
+verdicts AS (
+  SELECT "check", observed, threshold,
+    CASE "check"
+      WHEN 'position_bias' THEN coalesce(observed > 1.8, true)
+      WHEN 'fatigue' THEN (SELECT count(*) FROM fc) >= 2 AND observed = 0
+      WHEN 'diurnal' THEN coalesce(observed > 2.0, false)
+      ELSE observed = 0 END AS passed
+  FROM checks)
+SELECT * FROM verdicts
+UNION ALL SELECT 'all', NULL::DOUBLE, NULL::DOUBLE, bool_and(passed) FROM verdicts
+"""

@@ -189,3 +189,70 @@ def item_popularity(events: DataFrame) -> DataFrame:
     """All-time clicks per clicked item."""
     clicks = distinct_events(events.where(is_type(CLICK)).select("event_id", "ts", "item_id"))
     return clicks.groupBy("item_id").agg(F.count(F.lit(1)).alias("clicks"))
+
+
+# Reference SQL (DuckDB dialect) at the default run time, written with
+# per-key windows over the events, used to test the bucketed operators above.
+
+_AS_OF_US = "epoch_us(TIMESTAMPTZ '2025-03-31 00:00:00+00')"
+_DAY_US = 86_400_000_000
+
+USER_RUNS_SQL = f"""
+ev AS (SELECT DISTINCT ON (event_id, ts) *, epoch_us(ts) AS us FROM event_log),
+g AS (SELECT *, CASE WHEN lag(us) OVER w IS NULL OR us - lag(us) OVER w >= 30 * {_DAY_US} THEN 1 ELSE 0 END AS starts
+      FROM ev WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS run FROM g),
+u AS (SELECT user_id, max(run) AS run, max(us) AS last_us FROM r GROUP BY user_id
+      HAVING {_AS_OF_US} - max(us) < 30 * {_DAY_US}),
+cur AS (SELECT r.* FROM r JOIN u ON r.user_id = u.user_id AND r.run = u.run)
+"""
+
+USER_STATE_SQL = f"""
+WITH {USER_RUNS_SQL}
+SELECT user_id,
+  count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+  count(*) FILTER (WHERE event_type = 'click') AS clicks,
+  count(*) FILTER (WHERE event_type = 'add_to_cart') AS add_to_cart,
+  count(*) FILTER (WHERE event_type = 'purchase') AS purchase,
+  CAST(coalesce(sum(value) FILTER (WHERE event_type = 'purchase'), 0) AS DECIMAL(20,2)) AS revenue,
+  max(ts) AS last_seen_ts
+FROM cur GROUP BY user_id
+"""
+
+USER_CATEGORY_STATE_SQL = f"""
+WITH {USER_RUNS_SQL}
+SELECT user_id, category, count(*) AS clicks FROM cur WHERE event_type = 'click' GROUP BY user_id, category
+"""
+
+RECENT_ITEMS_SQL = f"""
+WITH {USER_RUNS_SQL}
+SELECT user_id, list(item_id ORDER BY ts DESC, event_id DESC)[1:50] AS items
+FROM cur WHERE event_type = 'click' GROUP BY user_id
+"""
+
+FATIGUE_STATE_SQL = f"""
+WITH ev AS (SELECT DISTINCT ON (event_id, ts) *, epoch_us(ts) AS us FROM event_log WHERE event_type = 'impression'),
+g AS (SELECT *, CASE WHEN lag(us) OVER w IS NULL OR us - lag(us) OVER w >= 6 * 3600000000 THEN 1 ELSE 0 END AS starts
+      FROM ev WINDOW w AS (PARTITION BY user_id, item_id ORDER BY ts, event_id)),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY user_id, item_id ORDER BY ts, event_id) AS run FROM g),
+p AS (SELECT user_id, item_id, max(run) AS run, max(us) AS last_us FROM r GROUP BY user_id, item_id)
+SELECT r.user_id, r.item_id, count(*) AS impressions, make_timestamp(p.last_us + 6 * 3600000000) AS expires_at
+FROM r JOIN p ON r.user_id = p.user_id AND r.item_id = p.item_id AND r.run = p.run
+WHERE p.last_us <= {_AS_OF_US} AND {_AS_OF_US} - p.last_us < 6 * 3600000000
+GROUP BY r.user_id, r.item_id, p.last_us
+"""
+
+ITEM_STATE_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id, ts) * FROM event_log WHERE event_type IN ('impression', 'click'))
+SELECT item_id,
+  count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+  count(*) FILTER (WHERE event_type = 'click') AS clicks,
+  first(category ORDER BY ts DESC, event_id DESC) FILTER (WHERE event_type = 'impression') AS category,
+  first(price_tier ORDER BY ts DESC, event_id DESC) FILTER (WHERE event_type = 'impression') AS price_tier
+FROM ev GROUP BY item_id
+"""
+
+ITEM_POPULARITY_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id, ts) * FROM event_log WHERE event_type = 'click')
+SELECT item_id, count(*) AS clicks FROM ev GROUP BY item_id
+"""
