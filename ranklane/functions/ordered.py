@@ -149,22 +149,20 @@ def prefix_sums(
     ``sums`` (output name -> input column), strictly before each row unless
     ``inclusive``. Rows must be unique in ``(groups, order_col)``.
 
-    Without groups the order is global; value buckets from approximate
-    quantiles split it across tasks, with per-bucket totals carried in.
+    Value buckets from approximate quantiles of ``order_col`` split each
+    group's order across tasks; the totals of earlier buckets come from a
+    table of ``groups x buckets`` rows, so ``groups`` should be a handful
+    of segments, not an entity key.
     """
     frame_end = 0 if inclusive else -1
-    if groups:
-        w = Window.partitionBy(*groups).orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
-        return df.withColumns({out: F.coalesce(F.sum(src).over(w), F.lit(0)) for out, src in sums.items()})
-    b = value_buckets(df, order_col, buckets)
-    tagged = df.withColumn("_vb", b)
-    totals = tagged.groupBy("_vb").agg(*[F.sum(src).alias(f"_t_{out}") for out, src in sums.items()])
-    before = Window.orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
+    tagged = df.withColumn("_vb", value_buckets(df, order_col, buckets))
+    totals = tagged.groupBy(*groups, "_vb").agg(*[F.sum(src).alias(f"_t_{out}") for out, src in sums.items()])
+    before = Window.partitionBy(*groups).orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_vb", *[F.coalesce(F.sum(f"_t_{out}").over(before), F.lit(0)).alias(f"_o_{out}") for out in sums]
+        *groups, "_vb", *[F.coalesce(F.sum(f"_t_{out}").over(before), F.lit(0)).alias(f"_o_{out}") for out in sums]
     )
-    within = Window.partitionBy("_vb").orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
-    joined = tagged.join(F.broadcast(offsets), "_vb")
+    within = Window.partitionBy(*groups, "_vb").orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
+    joined = tagged.join(F.broadcast(offsets), [*groups, "_vb"])
     return joined.withColumns(
         {out: F.coalesce(F.sum(src).over(within), F.lit(0)) + F.col(f"_o_{out}") for out, src in sums.items()}
     ).drop("_vb", *[f"_o_{out}" for out in sums])
