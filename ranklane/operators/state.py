@@ -65,7 +65,16 @@ def _user_events(events: DataFrame) -> DataFrame:
     return distinct_events(events.select("event_id", "ts", "event_type", "user_id", "item_id", "category", "value"))
 
 
-def _user_day_table(ev: DataFrame) -> DataFrame:
+# Partial aggregates. Each state table is a reduction of per-bucket partials
+# that merge commutatively, so the batch form (one partial over the whole
+# log) and the streaming form (one partial per micro-batch) meet in the same
+# reducer.
+
+USER_MEASURES = ["impressions", "clicks", "add_to_cart", "purchase", "revenue"]
+
+
+def user_day_partials(ev: DataFrame) -> DataFrame:
+    """Per (user, day bucket): first and last event time, funnel counts, revenue."""
     return ev.groupBy("user_id", _bucket(F.col("ts"), MICROS_PER_DAY).alias("bucket")).agg(
         F.min(F.unix_micros("ts")).alias("first_us"),
         F.max(F.unix_micros("ts")).alias("last_us"),
@@ -73,30 +82,101 @@ def _user_day_table(ev: DataFrame) -> DataFrame:
         F.count_if(is_type(CLICK)).alias("clicks"),
         F.count_if(is_type(ADD_TO_CART)).alias("add_to_cart"),
         F.count_if(is_type(PURCHASE)).alias("purchase"),
-        F.sum(F.when(is_type(PURCHASE), F.col("value")).otherwise(F.lit(0).cast(S.MONEY))).alias("revenue"),
+        F.sum(F.when(is_type(PURCHASE), F.col("value")).otherwise(F.lit(0).cast(S.MONEY))).cast(S.MONEY_SUM).alias("revenue"),
+    )
+
+
+def merge_user_days(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("user_id", "bucket").agg(
+        F.min("first_us").alias("first_us"),
+        F.max("last_us").alias("last_us"),
+        *[F.sum(m).alias(m) for m in USER_MEASURES],
+    )
+
+
+def category_day_partials(ev: DataFrame) -> DataFrame:
+    clicks = ev.where(is_type(CLICK))
+    return clicks.groupBy("user_id", _bucket(F.col("ts"), MICROS_PER_DAY).alias("bucket"), "category").agg(
+        F.count(F.lit(1)).alias("clicks")
+    )
+
+
+def merge_category_days(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("user_id", "bucket", "category").agg(F.sum("clicks").alias("clicks"))
+
+
+def recent_day_partials(ev: DataFrame, n: int = RECENT_ITEMS) -> DataFrame:
+    """Per (user, day bucket) the newest ``n`` clicks. The ``row_number <= n``
+    filter is planned as a window group limit, so at most ``n`` clicks per
+    user-day leave each map task."""
+    clicks = ev.where(is_type(CLICK)).withColumn("bucket", _bucket(F.col("ts"), MICROS_PER_DAY))
+    newest = Window.partitionBy("user_id", "bucket").orderBy(F.col("ts").desc(), F.col("event_id").desc())
+    return (
+        clicks.withColumn("_rn", F.row_number().over(newest))
+        .where(F.col("_rn") <= n)
+        .select("user_id", "bucket", "ts", "event_id", "item_id")
+    )
+
+
+def merge_recent_days(partials: DataFrame, n: int = RECENT_ITEMS) -> DataFrame:
+    return recent_day_partials(partials.withColumn("event_type", F.lit(CLICK)), n)
+
+
+def pair_partials(ev: DataFrame, ttl_micros: int) -> DataFrame:
+    imps = ev.where(is_type(IMPRESSION))
+    return imps.groupBy("user_id", "item_id", _bucket(F.col("ts"), min(ttl_micros, MICROS_PER_HOUR)).alias("bucket")).agg(
+        F.min(F.unix_micros("ts")).alias("first_us"),
+        F.max(F.unix_micros("ts")).alias("last_us"),
+        F.count(F.lit(1)).alias("impressions"),
+    )
+
+
+def merge_pairs(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("user_id", "item_id", "bucket").agg(
+        F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), F.sum("impressions").alias("impressions")
     )
 
 
+def item_partials(ev: DataFrame) -> DataFrame:
+    """Per item: impression and click counts and the latest impression's
+    ``(ts, event_id, category, price_tier)``."""
+    latest = F.max(F.when(is_type(IMPRESSION), F.struct("ts", "event_id", "category", "price_tier")))
+    return ev.where(F.col("event_type").isin(IMPRESSION, CLICK)).groupBy("item_id").agg(
+        F.count_if(is_type(IMPRESSION)).alias("impressions"),
+        F.count_if(is_type(CLICK)).alias("clicks"),
+        latest.alias("latest"),
+    )
+
+
+def merge_items(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("item_id").agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"), F.max("latest").alias("latest")
+    )
+
+
+def popularity_partials(ev: DataFrame) -> DataFrame:
+    return ev.where(is_type(CLICK)).groupBy("item_id").agg(F.count(F.lit(1)).alias("clicks"))
+
+
+def merge_popularity(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("item_id").agg(F.sum("clicks").alias("clicks"))
+
+
+# Reducers from merged partials to the state tables.
+
+
 def _live(as_of, last_us: Column, idle_micros: int) -> Column:
     return F.unix_micros(F.lit(as_instant(as_of))) - last_us < F.lit(idle_micros)
 
 
-def user_resets(events: DataFrame, as_of, idle_days: int = USER_IDLE_DAYS) -> DataFrame:
-    """Per live user: the day bucket its current state started, its counters
-    since then and ``last_seen_ts``."""
+def resets_from_days(days: DataFrame, as_of, idle_days: int = USER_IDLE_DAYS) -> DataFrame:
     idle = idle_days * MICROS_PER_DAY
-    state = since_last_reset(
-        _user_day_table(_user_events(events)),
-        ["user_id"],
-        idle,
-        ["impressions", "clicks", "add_to_cart", "purchase", "revenue"],
-    )
+    state = since_last_reset(days, ["user_id"], idle, USER_MEASURES)
     return state.where(_live(as_of, F.col("last_us"), idle))
 
 
-def user_state(events: DataFrame, as_of, idle_days: int = USER_IDLE_DAYS) -> DataFrame:
-    """Per live user, counters since the last idle reset and the last event time."""
-    s = user_resets(events, as_of, idle_days)
+def user_state_from_days(days: DataFrame, as_of, idle_days: int = USER_IDLE_DAYS) -> DataFrame:
+    s = resets_from_days(days, as_of, idle_days)
     return s.select(
         "user_id",
         F.col("impressions").cast("long"),
@@ -108,53 +188,22 @@ def user_state(events: DataFrame, as_of, idle_days: int = USER_IDLE_DAYS) -> Dat
     )
 
 
-def _clicks_since_reset(events: DataFrame, resets: DataFrame) -> DataFrame:
-    clicks = distinct_events(
-        events.where(is_type(CLICK)).select("event_id", "ts", "event_type", "user_id", "item_id", "category")
-    ).withColumn("bucket", _bucket(F.col("ts"), MICROS_PER_DAY))
-    return clicks, resets.select("user_id", "reset_bucket")
-
-
-def user_category_state(events: DataFrame, as_of, idle_days: int = USER_IDLE_DAYS) -> DataFrame:
-    """Per live user and category: clicks since the user's last reset."""
-    resets = user_resets(events, as_of, idle_days)
-    clicks, r = _clicks_since_reset(events, resets)
-    per_day = clicks.groupBy("user_id", "bucket", "category").agg(F.count(F.lit(1)).alias("clicks"))
-    live = per_day.join(r, "user_id").where(F.col("bucket") >= F.col("reset_bucket"))
+def category_state_from_days(cat_days: DataFrame, resets: DataFrame) -> DataFrame:
+    live = cat_days.join(resets.select("user_id", "reset_bucket"), "user_id").where(F.col("bucket") >= F.col("reset_bucket"))
     return live.groupBy("user_id", "category").agg(F.sum("clicks").cast("long").alias("clicks"))
 
 
-def recent_items(events: DataFrame, as_of, n: int = RECENT_ITEMS, idle_days: int = USER_IDLE_DAYS) -> DataFrame:
-    """Per live user with clicks since the reset: the last ``n`` clicked
-    items, newest first by ``(ts, event_id)``, repeats kept.
-
-    The per-(user, day) ``row_number <= n`` filter is planned as a window
-    group limit, so at most ``n`` clicks per user-day leave each map task;
-    the final list is assembled from those bounded candidates.
-    """
-    resets = user_resets(events, as_of, idle_days)
-    clicks, r = _clicks_since_reset(events, resets)
-    newest = Window.partitionBy("user_id", "bucket").orderBy(F.col("ts").desc(), F.col("event_id").desc())
-    per_day = clicks.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= n)
-    live = per_day.join(r, "user_id").where(F.col("bucket") >= F.col("reset_bucket"))
+def recent_from_days(recent_days: DataFrame, resets: DataFrame, n: int = RECENT_ITEMS) -> DataFrame:
+    live = recent_days.join(resets.select("user_id", "reset_bucket"), "user_id").where(F.col("bucket") >= F.col("reset_bucket"))
     lists = live.groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct("ts", "event_id", "item_id")), asc=False).alias("_clicks")
     )
     return lists.select("user_id", F.transform(F.slice("_clicks", 1, n), lambda c: c["item_id"]).alias("items"))
 
 
-def fatigue_state(events: DataFrame, as_of, ttl_hours: float = PAIR_TTL_HOURS) -> DataFrame:
-    """Per (user, item) exposure run still open at ``as_of``: impressions of
-    the run and ``expires_at`` = last impression + ttl. A run ends when the
-    next impression of the pair comes ``ttl_hours`` or more later."""
+def fatigue_from_pairs(pairs: DataFrame, as_of, ttl_hours: float = PAIR_TTL_HOURS) -> DataFrame:
     ttl = int(ttl_hours * MICROS_PER_HOUR)
-    imps = distinct_events(events.where(is_type(IMPRESSION)).select("event_id", "ts", "event_type", "user_id", "item_id"))
-    per_hour = imps.groupBy("user_id", "item_id", _bucket(F.col("ts"), min(ttl, MICROS_PER_HOUR)).alias("bucket")).agg(
-        F.min(F.unix_micros("ts")).alias("first_us"),
-        F.max(F.unix_micros("ts")).alias("last_us"),
-        F.count(F.lit(1)).alias("impressions"),
-    )
-    runs = since_last_reset(per_hour, ["user_id", "item_id"], ttl, ["impressions"])
+    runs = since_last_reset(pairs, ["user_id", "item_id"], ttl, ["impressions"])
     end = F.unix_micros(F.lit(as_instant(as_of)))
     open_runs = runs.where((F.col("last_us") <= end) & (end - F.col("last_us") < F.lit(ttl)))
     return open_runs.select(
@@ -165,6 +214,57 @@ def fatigue_state(events: DataFrame, as_of, ttl_hours: float = PAIR_TTL_HOURS) -
     )
 
 
+def item_state_from_partials(items: DataFrame) -> DataFrame:
+    return items.select(
+        "item_id",
+        F.col("impressions").cast("long"),
+        F.col("clicks").cast("long"),
+        F.col("latest.category").alias("category"),
+        F.col("latest.price_tier").alias("price_tier"),
+    )
+
+
+def popularity_from_partials(pop: DataFrame) -> DataFrame:
+    return pop.select("item_id", F.col("clicks").cast("long"))
+
+
+# Batch forms at a run time.
+
+
+def user_resets(events: DataFrame, as_of, idle_days: int = USER_IDLE_DAYS) -> DataFrame:
+    """Per live user: the day bucket its current state started, its counters
+    since then and the last event time."""
+    return resets_from_days(user_day_partials(_user_events(events)), as_of, idle_days)
+
+
+def user_state(events: DataFrame, as_of, idle_days: int = USER_IDLE_DAYS) -> DataFrame:
+    """Per live user, counters since the last idle reset and the last event time."""
+    return user_state_from_days(user_day_partials(_user_events(events)), as_of, idle_days)
+
+
+def _clicks(events: DataFrame) -> DataFrame:
+    return distinct_events(events.where(is_type(CLICK)).select("event_id", "ts", "event_type", "user_id", "item_id", "category"))
+
+
+def user_category_state(events: DataFrame, as_of, idle_days: int = USER_IDLE_DAYS) -> DataFrame:
+    """Per live user and category: clicks since the user's last reset."""
+    return category_state_from_days(category_day_partials(_clicks(events)), user_resets(events, as_of, idle_days))
+
+
+def recent_items(events: DataFrame, as_of, n: int = RECENT_ITEMS, idle_days: int = USER_IDLE_DAYS) -> DataFrame:
+    """Per live user with clicks since the reset: the last ``n`` clicked items,
+    newest first by ``(ts, event_id)``, repeats kept."""
+    return recent_from_days(recent_day_partials(_clicks(events), n), user_resets(events, as_of, idle_days), n)
+
+
+def fatigue_state(events: DataFrame, as_of, ttl_hours: float = PAIR_TTL_HOURS) -> DataFrame:
+    """Per (user, item) exposure run still open at ``as_of``: impressions of
+    the run and ``expires_at`` = last impression + ttl. A run ends when the
+    next impression of the pair comes ``ttl_hours`` or more later."""
+    imps = distinct_events(events.where(is_type(IMPRESSION)).select("event_id", "ts", "event_type", "user_id", "item_id"))
+    return fatigue_from_pairs(pair_partials(imps, int(ttl_hours * MICROS_PER_HOUR)), as_of, ttl_hours)
+
+
 def item_state(events: DataFrame) -> DataFrame:
     """Per item with an impression or click: all-time counts and the
     category and price tier of its latest impression by ``(ts, event_id)``."""
@@ -173,22 +273,13 @@ def item_state(events: DataFrame) -> DataFrame:
             "event_id", "ts", "event_type", "item_id", "category", "price_tier"
         )
     )
-    latest = F.max_by(
-        F.when(is_type(IMPRESSION), F.struct("category", "price_tier")),
-        F.when(is_type(IMPRESSION), F.struct("ts", "event_id")),
-    )
-    out = ev.groupBy("item_id").agg(
-        F.count_if(is_type(IMPRESSION)).alias("impressions"),
-        F.count_if(is_type(CLICK)).alias("clicks"),
-        latest.alias("_latest"),
-    )
-    return out.select("item_id", "impressions", "clicks", F.col("_latest.category"), F.col("_latest.price_tier"))
+    return item_state_from_partials(item_partials(ev))
 
 
 def item_popularity(events: DataFrame) -> DataFrame:
     """All-time clicks per clicked item."""
-    clicks = distinct_events(events.where(is_type(CLICK)).select("event_id", "ts", "item_id"))
-    return clicks.groupBy("item_id").agg(F.count(F.lit(1)).alias("clicks"))
+    clicks = distinct_events(events.where(is_type(CLICK)).select("event_id", "ts", "event_type", "item_id"))
+    return popularity_from_partials(popularity_partials(clicks))
 
 
 # Reference SQL (DuckDB dialect) at the default run time, written with
