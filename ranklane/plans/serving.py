@@ -163,3 +163,49 @@ def recommend_heuristic(
     recs = recommend_with_heuristic(retrieval_for_requests(spark, root, as_of, mode)).checkpoint()
     record_served(recs, served_log or fresh_dir(spark, "served_log"))
     return recs
+
+
+def _model_scored(r: Retrieval, run) -> DataFrame:
+    from ranklane.operators import ranker as rk
+
+    inputs = sv.serving_ranker_inputs(_scored(r), run.codes)
+    return rk.score(run.model, inputs, run.n_codes)
+
+
+def score_candidates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Ranker click probability for every retrieved candidate of every valid
+    request, beside the heuristic score it shadows."""
+    from ranklane.plans.evaluation import fit_ranker
+
+    run = fit_ranker(spark, root, as_of)
+    scored = _model_scored(retrieval_for_requests(spark, root, as_of), run)
+    return scored.select("request_id", "item_id", "cold_start", "score", "model_score")
+
+
+def recommend_bulk(
+    spark: SparkSession,
+    root: str,
+    as_of=DEFAULT_AS_OF,
+    mode: str = "two_tower_only",
+    ranking_mode: str = "model",
+    ranker_path: str | None = None,
+    served_log: str | None = None,
+) -> DataFrame:
+    """Recommend for every valid request with tower retrieval; warm users are
+    ordered by the ranker's score (``ranking_mode='model'``), cold users by
+    the heuristic with the popularity boost. The model score is kept on
+    every slot as a shadow score."""
+    from ranklane.operators import ranker as rk
+    from ranklane.plans.evaluation import RankerRun, fit_ranker
+
+    if ranker_path:
+        model, codes, _ = rk.load_ranker(spark, ranker_path)
+        codes = codes.cache()
+        run = RankerRun(model, codes.count(), codes, None, {}, ranker_path)
+    else:
+        run = fit_ranker(spark, root, as_of)
+    scored = _model_scored(retrieval_for_requests(spark, root, as_of, mode), run)
+    use_model = (~F.col("cold_start")) & F.lit(ranking_mode == "model")
+    recs = sv.recommendation_columns(sv.top_k_slots(scored, use_model), use_model).checkpoint()
+    record_served(recs, served_log or fresh_dir(spark, "served_log"))
+    return recs
