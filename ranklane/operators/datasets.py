@@ -269,3 +269,121 @@ def item_log_q(split: DataFrame) -> DataFrame:
     per = pos.groupBy("item_id").agg(F.count(F.lit(1)).alias("clicks"))
     total = F.sum("clicks").over(Window.partitionBy(F.lit(0)))
     return per.select("item_id", "clicks", F.log(F.col("clicks") / total).alias("log_q"))
+
+
+# Reference SQL (DuckDB dialect) at the default parameters, written with
+# plain per-key windows, used to test the bucketed operators above.
+
+
+def _prior(col: str, keys: str) -> str:
+    return (
+        f"CAST(coalesce(sum({col}) OVER (PARTITION BY {keys} ORDER BY ts, c, event_id "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT)"
+    )
+
+
+_HISTORY_SQL = """
+ev AS (SELECT DISTINCT ON (event_id, ts) * FROM event_log WHERE event_type IN ('impression', 'click')),
+h AS (SELECT *, CASE WHEN event_type = 'click' THEN 1 ELSE 0 END AS c,
+             CASE WHEN event_type = 'impression' THEN 1 ELSE 0 END AS i FROM ev),
+lab AS (SELECT DISTINCT impression_id FROM event_log WHERE event_type = 'click' AND impression_id IS NOT NULL)
+"""
+
+RANKING_BASE_SQL = f"""
+{_HISTORY_SQL},
+w AS (SELECT *,
+  {_prior('c', 'item_id')} AS item_clicks_before,
+  {_prior('i', 'item_id')} AS item_impressions_before,
+  {_prior('c', 'user_id, category')} AS user_category_clicks_before,
+  {_prior('c', 'user_id')} AS user_clicks_before,
+  {_prior('i', 'user_id, item_id')} AS user_item_impressions_before
+  FROM h),
+rk AS (SELECT w.event_id, w.ts, user_id, item_id, session_id, category, position, is_new_user, price_tier,
+  item_clicks_before, item_impressions_before, user_category_clicks_before, user_clicks_before,
+  user_item_impressions_before, CAST(CASE WHEN lab.impression_id IS NULL THEN 0 ELSE 1 END AS INTEGER) AS label
+  FROM w LEFT JOIN lab ON lab.impression_id = w.event_id
+  WHERE w.event_type = 'impression' AND w.impression_id IS NOT NULL),
+sp AS (SELECT *, CASE WHEN row_number() OVER (ORDER BY ts, event_id) <= floor(count(*) OVER () * 0.8)
+                      THEN 'train' ELSE 'valid' END AS split FROM rk),
+codes AS (SELECT category, CAST(row_number() OVER (ORDER BY category) - 1 AS INTEGER) AS category_code
+          FROM (SELECT DISTINCT category FROM sp WHERE split = 'train')),
+rf AS (SELECT sp.event_id, CAST(is_new_user AS INTEGER) AS is_new_user, price_tier, codes.category_code,
+  item_impressions_before, item_clicks_before,
+  (item_clicks_before + 1.0) / (item_impressions_before + 20.0) AS item_ctr_before,
+  user_clicks_before, user_category_clicks_before,
+  (user_category_clicks_before + 1.0) / (user_clicks_before + 20.0) AS user_category_share_before,
+  user_item_impressions_before, position, label, split, session_id
+  FROM sp LEFT JOIN codes USING (category))
+"""
+
+RANKING_DATASET_SQL = f"WITH {RANKING_BASE_SQL} SELECT * FROM rk"
+TEMPORAL_SPLIT_SQL = f"WITH {RANKING_BASE_SQL} SELECT event_id, ts, split FROM sp"
+LABEL_BALANCE_SQL = f"WITH {RANKING_BASE_SQL} SELECT count(*) AS rows, coalesce(avg(label), 0)::DOUBLE AS positive_rate FROM rk"
+RANKER_FEATURES_SQL = f"""WITH {RANKING_BASE_SQL}
+SELECT event_id, is_new_user, price_tier, category_code, item_impressions_before, item_clicks_before, item_ctr_before,
+  user_clicks_before, user_category_clicks_before, user_category_share_before, user_item_impressions_before, position, label
+FROM rf"""
+
+_GENRE_PRIORS = ",\n  ".join(
+    f"CAST(coalesce(sum(CASE WHEN c = 1 AND category = '{g}' THEN 1 ELSE 0 END) OVER (PARTITION BY user_id "
+    f"ORDER BY ts, c, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS user_clicks_{g}_before"
+    for g in GENRES
+)
+_GENRE_COLS = ", ".join(f"user_clicks_{g}_before" for g in GENRES)
+_SHARES = ",\n  ".join(f"(user_clicks_{g}_before + 1.0) / (user_clicks_before + 20.0) AS user_share_{g}" for g in GENRES)
+_CODE = "CASE category " + " ".join(f"WHEN '{g}' THEN {i}" for i, g in enumerate(GENRES)) + " END"
+
+RETRIEVAL_BASE_SQL = f"""
+{_HISTORY_SQL},
+w AS (SELECT *,
+  {_prior('c', 'item_id')} AS item_clicks_before,
+  {_prior('i', 'item_id')} AS item_impressions_before,
+  {_prior('c', 'user_id')} AS user_clicks_before,
+  {_GENRE_PRIORS}
+  FROM h),
+rt AS (SELECT w.event_id, w.ts, user_id, item_id, category, is_new_user, price_tier,
+  item_clicks_before, item_impressions_before, user_clicks_before, {_GENRE_COLS},
+  CAST(CASE WHEN lab.impression_id IS NULL THEN 0 ELSE 1 END AS INTEGER) AS label
+  FROM w LEFT JOIN lab ON lab.impression_id = w.event_id
+  WHERE w.event_type = 'impression' AND w.impression_id IS NOT NULL),
+sp AS (SELECT *, CASE WHEN row_number() OVER (ORDER BY ts, event_id) <= floor(count(*) OVER () * 0.8)
+                      THEN 'train' ELSE 'valid' END AS split FROM rt),
+tf AS (SELECT event_id, price_tier, item_impressions_before, item_clicks_before,
+  (item_clicks_before + 1.0) / (item_impressions_before + 20.0) AS item_ctr_before,
+  CAST({_CODE} AS INTEGER) AS category_code, user_clicks_before, CAST(is_new_user AS INTEGER) AS is_new_user,
+  {_SHARES},
+  label, split, item_id
+  FROM sp)
+"""
+
+RETRIEVAL_DATASET_SQL = f"WITH {RETRIEVAL_BASE_SQL} SELECT * FROM rt"
+TOWER_FEATURES_SQL = f"""WITH {RETRIEVAL_BASE_SQL}
+SELECT event_id, price_tier, item_impressions_before, item_clicks_before, item_ctr_before, category_code,
+  user_clicks_before, is_new_user, {", ".join(f"user_share_{g}" for g in GENRES)}, label FROM tf"""
+LATEST_ITEM_FEATURES_SQL = f"""WITH {RETRIEVAL_BASE_SQL},
+l AS (SELECT DISTINCT ON (item_id) * FROM rt ORDER BY item_id, ts DESC, event_id DESC)
+SELECT item_id, category, price_tier, item_impressions_before, item_clicks_before,
+  (item_clicks_before + 1.0) / (item_impressions_before + 20.0) AS item_ctr_before FROM l"""
+ITEM_LOG_Q_SQL = f"""WITH {RETRIEVAL_BASE_SQL},
+p AS (SELECT item_id, count(*) AS clicks FROM sp WHERE split = 'train' AND label = 1 GROUP BY item_id)
+SELECT item_id, clicks, ln(clicks / sum(clicks) OVER ()) AS log_q FROM p"""
+
+_STAT_FEATURES = [("user", c) for c in ["user_clicks_before", "is_new_user"] + [f"user_share_{g}" for g in GENRES]] + [
+    ("item", c) for c in ["price_tier", "item_impressions_before", "item_clicks_before", "item_ctr_before"]
+]
+STANDARDIZE_STATS_SQL = f"WITH {RETRIEVAL_BASE_SQL}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS tower, '{c}' AS feature, avg({c})::DOUBLE AS mean, "
+    f"CASE WHEN stddev_samp({c}) IS NULL OR isnan(stddev_samp({c})) OR stddev_samp({c}) = 0 THEN 1.0 ELSE stddev_samp({c}) END::DOUBLE AS std "
+    f"FROM tf WHERE split = 'train'"
+    for t, c in _STAT_FEATURES
+)
+
+LABEL_IMPRESSIONS_SQL = """
+WITH im AS (SELECT DISTINCT ON (event_id, ts) event_id FROM event_log WHERE event_type = 'impression'),
+cl AS (SELECT impression_id, count(*) AS clicks
+       FROM (SELECT DISTINCT ON (event_id, ts) * FROM event_log WHERE event_type = 'click' AND impression_id IS NOT NULL)
+       GROUP BY impression_id)
+SELECT im.event_id, CAST(CASE WHEN coalesce(cl.clicks, 0) > 0 THEN 1 ELSE 0 END AS INTEGER) AS clicked,
+  CAST(coalesce(cl.clicks, 0) AS BIGINT) AS clicks
+FROM im LEFT JOIN cl ON cl.impression_id = im.event_id
+"""
