@@ -23,6 +23,7 @@ from ranklane.config import BLEND_SUPPLEMENT, CANDIDATE_POOL, GENRES, RECALL_KS
 from ranklane.functions import towers as tw
 from ranklane.functions.columns import smoothed_rate
 from ranklane.operators.datasets import genre_code
+from ranklane.session import ship_package
 
 VEC = T.ArrayType(T.DoubleType())
 SCORE_CHUNK = 512
@@ -43,6 +44,7 @@ def user_inputs(user_state: DataFrame, category_state: DataFrame, genres: Sequen
 
 
 def _vector_batches(spark, tower: tw.Tower, kind: str):
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(tower)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,6 +110,7 @@ def embedding_candidates(
     """Per user, the top ``min(k, items)`` items by raw inner product, ties by
     item id; one row per ``(user_id, rank)``."""
     spark = user_vecs.sparkSession
+    ship_package(spark)
     blocks = _item_blocks(items, block_items)
     schema = "user_id string, item_id string, score double"
     parts = []
@@ -196,6 +199,7 @@ def true_item_ranks(
     vectors (number scoring higher, or equal with a smaller id); null when
     the item has no vector. Only one number per click leaves the task."""
     spark = clicks.sparkSession
+    ship_package(spark)
     blocks = _item_blocks(items, block_items)
     ids = np.concatenate([b[0] for b in blocks]) if blocks else np.array([], dtype=object)
     mat = np.concatenate([b[1] for b in blocks]) if blocks else np.zeros((0, 1))
