@@ -47,37 +47,16 @@ def prior_counts(
     coarsest first so that one shuffle on ``(first key, bucket)`` serves the
     whole family.
     """
-    df = history.withColumn("_bucket", F.floor(F.unix_micros("ts") / F.lit(bucket_micros)).cast("long"))
-    for family in families:
+    base = history.withColumn("_bucket", F.floor(F.unix_micros("ts") / F.lit(bucket_micros)).cast("long"))
+    offsets_by_family = [_offset_rows(base, family) for family in families]
+    df = base
+    for family, offsets in zip(families, offsets_by_family):
         outputs = [name for spec in family for name in spec.counts]
         real = df.withColumn("_tag", F.lit(1)).withColumns(
             {f"_v_{name}": pred.cast("long") for spec in family for name, pred in spec.counts.items()}
         )
-        offsets = None
-        for spec in family:
-            part = list(spec.keys) + ["_bucket"]
-            per_bucket = df.groupBy(*part).agg(
-                *[F.count_if(pred).alias(f"_c_{name}") for name, pred in spec.counts.items()]
-            )
-            earlier = Window.partitionBy(*spec.keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            rows = per_bucket.select(
-                *part,
-                F.lit(0).alias("_tag"),
-                *[
-                    (
-                        F.coalesce(F.sum(f"_c_{name}").over(earlier), F.lit(0))
-                        if name in spec.counts
-                        else F.lit(0)
-                    )
-                    .cast("long")
-                    .alias(f"_v_{name}")
-                    for name in outputs
-                ],
-            )
-            offsets = rows if offsets is None else offsets.unionByName(rows, allowMissingColumns=True)
         merged = real.unionByName(offsets, allowMissingColumns=True)
-        ordered = sorted(family, key=lambda s: len(s.keys))
-        for spec in ordered:
+        for spec in sorted(family, key=lambda s: len(s.keys)):
             w = (
                 Window.partitionBy(*spec.keys, "_bucket")
                 .orderBy("_tag", *order)
@@ -90,6 +69,30 @@ def prior_counts(
     return df.drop("_bucket")
 
 
+def _offset_rows(base: DataFrame, family: Sequence[PriorCount]) -> DataFrame:
+    """One row per (key, bucket) of every spec in the family, carrying the
+    matching-row totals of all earlier buckets of that key; computed from the
+    history itself so no family's output is recomputed."""
+    outputs = [name for spec in family for name in spec.counts]
+    offsets = None
+    for spec in family:
+        part = list(spec.keys) + ["_bucket"]
+        per_bucket = base.groupBy(*part).agg(*[F.count_if(pred).alias(f"_c_{name}") for name, pred in spec.counts.items()])
+        earlier = Window.partitionBy(*spec.keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        rows = per_bucket.select(
+            *part,
+            F.lit(0).alias("_tag"),
+            *[
+                (F.coalesce(F.sum(f"_c_{name}").over(earlier), F.lit(0)) if name in spec.counts else F.lit(0))
+                .cast("long")
+                .alias(f"_v_{name}")
+                for name in outputs
+            ],
+        )
+        offsets = rows if offsets is None else offsets.unionByName(rows, allowMissingColumns=True)
+    return offsets
+
+
 def row_at(df: DataFrame, n: int, order: Sequence[str], bucket: Column) -> dict | None:
     """The ``n``-th row (1-based) of ``df`` in ``order``, as a dict of the
     order columns, found without a global sort: count rows per ``bucket``

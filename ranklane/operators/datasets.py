@@ -33,13 +33,24 @@ RANKING_COUNTS = [
 ]
 
 
-def history(events: DataFrame) -> DataFrame:
-    """Replay-free impressions and clicks (exact types), null ids included."""
+def history(events: DataFrame, materialize: bool = True) -> DataFrame:
+    """Replay-free impressions and clicks (exact types), null ids included.
+
+    With ``materialize`` the de-duplicated history is checkpointed to the
+    shared checkpoint folder, so the prior-count branches read it instead of
+    each re-scanning and re-de-duplicating the log.
+    """
     ev = events.where(F.col("event_type").isin(IMPRESSION, CLICK)).select(
         "event_id", "ts", "event_type", "user_id", "item_id", "session_id", "category", "position",
         "is_new_user", "price_tier", "impression_id",
     )
-    return distinct_events(ev).withColumn("_is_click", is_type(CLICK).cast("int"))
+    out = distinct_events(ev).withColumn("_is_click", is_type(CLICK).cast("int"))
+    if materialize:
+        from ranklane.session import work_root
+
+        work_root(out.sparkSession)
+        out = out.checkpoint(eager=True)
+    return out
 
 
 def click_labels(events: DataFrame) -> DataFrame:
