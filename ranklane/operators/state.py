@@ -195,6 +195,8 @@ def category_state_from_days(cat_days: DataFrame, resets: DataFrame) -> DataFram
 
 def recent_from_days(recent_days: DataFrame, resets: DataFrame, n: int = RECENT_ITEMS) -> DataFrame:
     live = recent_days.join(resets.select("user_id", "reset_bucket"), "user_id").where(F.col("bucket") >= F.col("reset_bucket"))
+    newest = Window.partitionBy("user_id").orderBy(F.col("ts").desc(), F.col("event_id").desc())
+    live = live.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") <= n)
     lists = live.groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct("ts", "event_id", "item_id")), asc=False).alias("_clicks")
     )
