@@ -131,3 +131,41 @@ def read_windowed_popularity(spark: SparkSession, out: str) -> DataFrame:
     log = spark.read.parquet(out)
     latest = log.groupBy("window_start", "window_end", "item_id").agg(F.max_by("clicks", "batch_id").alias("clicks"))
     return latest.select("window_start", "window_end", "item_id", F.col("clicks").cast("long"))
+
+
+def events_per_minute_stream(
+    events: DataFrame, as_of, out: str, checkpoint: str, minutes: int = 15, lateness: str = DEFAULT_LATENESS
+) -> StreamingQuery:
+    """The dashboard's per-minute counts on a stream: one-minute event-time
+    windows over events in ``(as_of - minutes, as_of]``, in update mode."""
+    from ranklane.functions.columns import trailing
+
+    recent = deduplicated(events, lateness).where(trailing(F.col("ts"), as_of, minutes * 60))
+    counts = recent.groupBy(F.window("ts", "1 minute").alias("w"), "event_type").agg(F.count(F.lit(1)).alias("events"))
+    rows = counts.select(F.col("w.start").alias("minute"), "event_type", "events")
+
+    def sink(df: DataFrame, bid: int) -> None:
+        df.write.mode("overwrite").parquet(f"{out}/batch_id={bid}")
+
+    return (
+        rows.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("update")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def read_events_per_minute(spark: SparkSession, out: str) -> DataFrame:
+    log = spark.read.parquet(out)
+    latest = log.groupBy("minute", "event_type").agg(F.max_by("events", "batch_id").alias("events"))
+    return latest.select("minute", "event_type", F.col("events").cast("long"))
+
+
+def windowed_popularity_batch(events: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+    """The batch form of windowed popularity, for comparison with the stream."""
+    from ranklane.operators.events import distinct_events
+
+    clicks = distinct_events(events.where(F.col("event_type") == "click").select("event_id", "ts", "item_id"))
+    counts = clicks.groupBy(F.window("ts", length, slide).alias("w"), "item_id").agg(F.count(F.lit(1)).alias("clicks"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "item_id", "clicks")

@@ -152,3 +152,28 @@ def test_ingest_stream_survives_restart(spark, sf001, tmp_path):
     cols = [c for c in eventlog.STORED_ORDER if c != "ingested_at"]
     assert _rows(eventlog.read_log(spark, log).select(*cols)) == _rows(eventlog.read_log(spark, once).select(*cols))
     assert spark.read.parquet(run + "/q").count() == wire.rejected(wire.decode_events(raw)).count()
+
+
+def test_windowed_streams_equal_batch(spark, sf001, tmp_path):
+    from ranklane.operators import monitoring as mon
+
+    events = tables.event_log(spark, sf001)
+    staged = str(tmp_path / "staged")
+    replay.stage_in_arrival_order(events, "ingested_at", staged, 4)
+    src = replay.table_stream(spark, staged, S.EVENT_LOG, 1)
+    ss.windowed_popularity_stream(src, str(tmp_path / "pop"), str(tmp_path / "ck1")).awaitTermination()
+    got = ss.read_windowed_popularity(spark, str(tmp_path / "pop"))
+    assert _rows(got) == _rows(ss.windowed_popularity_batch(events))
+    src = replay.table_stream(spark, staged, S.EVENT_LOG, 1)
+    ss.events_per_minute_stream(src, DEFAULT_AS_OF, str(tmp_path / "epm"), str(tmp_path / "ck2"), minutes=600).awaitTermination()
+    got = ss.read_events_per_minute(spark, str(tmp_path / "epm"))
+    assert _rows(got) == _rows(mon.events_per_minute(events, DEFAULT_AS_OF, 600))
+
+
+def test_propensity_refuses_without_clicked_first_slot(spark):
+    from ranklane.operators import evaluation as ev
+
+    # Made-up training rows: slot 0 never clicked.
+    rows = [(0, 0), (0, 0), (1, 1), (2, 0)]
+    df = spark.createDataFrame(rows, "position int, label int")
+    assert all(r["theta"] is None for r in ev.position_propensity(df).collect())
