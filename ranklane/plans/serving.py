@@ -36,15 +36,17 @@ class ServingState:
 
 
 def serving_state(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> ServingState:
+    from ranklane.streaming.state_stream import batch_state
+
     work_root(spark)
-    events = tables.event_log(spark, root)
     version, user_tower, item_tower = tw.load_towers(tables.tower_weights(spark, root))
+    online = batch_state(tables.event_log(spark, root), as_of)
     return ServingState(
-        user_state=st.user_state(events, as_of).checkpoint(),
-        category_state=st.user_category_state(events, as_of).checkpoint(),
-        item_state=st.item_state(events).checkpoint(),
-        fatigue=st.fatigue_state(events, as_of).checkpoint(),
-        popularity=st.item_popularity(events).checkpoint(),
+        user_state=online.user_state.checkpoint(),
+        category_state=online.category_state.checkpoint(),
+        item_state=online.item_state.checkpoint(),
+        fatigue=online.fatigue.checkpoint(),
+        popularity=online.popularity.checkpoint(),
         user_tower=user_tower,
         item_tower=item_tower,
         version=version,
@@ -209,3 +211,26 @@ def recommend_bulk(
     recs = sv.recommendation_columns(sv.top_k_slots(scored, use_model), use_model).checkpoint()
     record_served(recs, served_log or fresh_dir(spark, "served_log"))
     return recs
+
+
+def recommendation_health(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, mode: str = "two_tower_only") -> DataFrame:
+    """Serving-health measures of the lists the heuristic bulk recommender
+    emits for the request log: catalog coverage, Gini of served counts, the
+    top-ten share, the share of cold requests and the mean distinct scores
+    per list, so a retrieval or scoring change can be judged before it ships."""
+    from ranklane.operators import monitoring as mon
+
+    recs = recommend_with_heuristic(retrieval_for_requests(spark, root, as_of, mode)).checkpoint()
+    catalog = tables.item_catalog(spark, root)
+    cov = mon.catalog_coverage(recs, catalog).select("coverage")
+    gini = mon.served_gini(recs).select("gini")
+    top = mon.top_share(recs, 10).select(F.col("share").alias("top_ten_share"), "slots")
+    lists = recs.groupBy("request_id").agg(
+        F.first("cold_start").alias("cold"), F.size(F.collect_set("score")).alias("distinct_scores")
+    )
+    per = lists.agg(
+        F.count(F.lit(1)).alias("lists"),
+        F.avg(F.col("cold").cast("double")).alias("cold_share"),
+        F.avg("distinct_scores").alias("mean_distinct_scores"),
+    )
+    return cov.crossJoin(gini).crossJoin(top).crossJoin(per)

@@ -169,3 +169,27 @@ def windowed_popularity_batch(events: DataFrame, length: str = "1 hour", slide:
     clicks = distinct_events(events.where(F.col("event_type") == "click").select("event_id", "ts", "item_id"))
     counts = clicks.groupBy(F.window("ts", length, slide).alias("w"), "item_id").agg(F.count(F.lit(1)).alias("clicks"))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "item_id", "clicks")
+
+
+def batch_state(events: DataFrame, as_of) -> OnlineState:
+    """All online state tables at ``as_of`` from one replay-free pass over the
+    log: the de-duplicated projection is checkpointed once and every partial
+    table is built from it, then the stream's reducers apply."""
+    from ranklane.operators.events import distinct_events
+    from ranklane.session import work_root
+
+    work_root(events.sparkSession)
+    ev = distinct_events(events.select(*EVENT_COLUMNS)).checkpoint(eager=True)
+    merged = {}
+    for name, (build, merge) in PARTIALS.items():
+        merged[name] = build(ev).checkpoint(eager=True)
+    days = merged["user_days"]
+    resets = st.resets_from_days(days, as_of).checkpoint(eager=True)
+    return OnlineState(
+        user_state=st.user_state_from_days(days, as_of),
+        category_state=st.category_state_from_days(merged["category_days"], resets),
+        recent_items=st.recent_from_days(merged["recent_days"], resets, RECENT_ITEMS),
+        fatigue=st.fatigue_from_pairs(merged["pairs"], as_of),
+        item_state=st.item_state_from_partials(merged["items"]),
+        popularity=st.popularity_from_partials(merged["popularity"]),
+    )

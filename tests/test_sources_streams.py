@@ -177,3 +177,14 @@ def test_propensity_refuses_without_clicked_first_slot(spark):
     rows = [(0, 0), (0, 0), (1, 1), (2, 0)]
     df = spark.createDataFrame(rows, "position int, label int")
     assert all(r["theta"] is None for r in ev.position_propensity(df).collect())
+
+
+def test_one_pass_state_equals_per_table_state(spark, sf001):
+    events = tables.event_log(spark, sf001)
+    s = ss.batch_state(events, DEFAULT_AS_OF)
+    assert _rows(s.user_state) == _rows(st.user_state(events, DEFAULT_AS_OF))
+    assert _rows(s.category_state) == _rows(st.user_category_state(events, DEFAULT_AS_OF))
+    assert _rows(s.recent_items) == _rows(st.recent_items(events, DEFAULT_AS_OF))
+    assert _rows(s.fatigue) == _rows(st.fatigue_state(events, DEFAULT_AS_OF))
+    assert _rows(s.item_state) == _rows(st.item_state(events))
+    assert _rows(s.popularity) == _rows(st.item_popularity(events))
