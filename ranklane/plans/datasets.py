@@ -14,9 +14,13 @@ from ranklane.sources import tables
 
 
 def stored_ranking_set(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days_back=None) -> DataFrame:
+    """Build and store the ranking set, with its row count and positive rate
+    written beside it as a one-row report."""
     path = fresh_dir(spark, "ranking_dataset")
     ds.write_training_set(ds.ranking_dataset(tables.event_log(spark, root), as_of, days_back), path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    ds.label_balance(stored).write.mode("overwrite").json(path + "_report")
+    return stored
 
 
 def stored_retrieval_set(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days_back=None) -> DataFrame:
