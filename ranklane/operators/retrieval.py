@@ -262,3 +262,82 @@ def recall_baselines(clicks: DataFrame, items: DataFrame, latest: DataFrame, ks:
         for k in ks
     ]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+# Reference SQL (DuckDB dialect): the towers written relationally (inputs,
+# weights and biases unnested to one row per element, joined on the input
+# index, summed and rectified), for testing the Arrow-batch arithmetic.
+
+
+def _tower_sql() -> dict[str, str]:
+    from ranklane.operators.datasets import LATEST_ITEM_FEATURES_SQL
+    from ranklane.operators.state import USER_RUNS_SQL
+
+    genre_sums = ",\n  ".join(
+        f"coalesce(sum(cc.clicks) FILTER (WHERE cc.category = '{g}'), 0) AS g_{g}" for g in GENRES
+    )
+    shares = ", ".join(f"(g_{g} + 1.0) / (total + 20.0)" for g in GENRES)
+    weights = """
+tw AS (SELECT tower, tensor, row_idx, CAST(vals AS DOUBLE[]) AS vals FROM tower_weights
+       WHERE model_version = (SELECT max(model_version) FROM tower_weights)),
+el AS (SELECT tower, tensor, row_idx, unnest(vals) AS w, generate_subscripts(vals, 1) AS col FROM tw)"""
+
+    user_inputs = f"""
+WITH {USER_RUNS_SQL},
+us AS (SELECT DISTINCT user_id FROM cur),
+cc AS (SELECT user_id, category, count(*) AS clicks FROM cur WHERE event_type = 'click' GROUP BY user_id, category),
+tot AS (SELECT us.user_id, coalesce(sum(cc.clicks), 0) AS total,
+  {genre_sums}
+  FROM us LEFT JOIN cc USING (user_id) GROUP BY us.user_id),
+xl AS (SELECT user_id, [total::DOUBLE, 0.0, {shares}] AS x FROM tot),
+xr AS (SELECT user_id, unnest(x) AS x, generate_subscripts(x, 1) AS col FROM xl),
+{weights.strip()},
+z AS (SELECT xr.user_id AS id, xr.col, (xr.x - mn.w) / sc.w AS z
+      FROM xr JOIN el mn ON mn.tower = 'user' AND mn.tensor = 'mean' AND mn.col = xr.col
+      JOIN el sc ON sc.tower = 'user' AND sc.tensor = 'scale' AND sc.col = xr.col)"""
+
+    layers = """
+hid AS (SELECT z.id, w1.row_idx AS j, greatest(sum(w1.w * z.z) + any_value(b1.w), 0) AS h
+      FROM z JOIN el w1 ON w1.tower = '{t}' AND w1.tensor = 'w1' AND w1.col = z.col
+      JOIN el b1 ON b1.tower = '{t}' AND b1.tensor = 'b1' AND b1.col = w1.row_idx + 1
+      GROUP BY z.id, w1.row_idx),
+vout AS (SELECT hid.id, w2.row_idx AS k, sum(w2.w * hid.h) + any_value(b2.w) AS v
+      FROM hid JOIN el w2 ON w2.tower = '{t}' AND w2.tensor = 'w2' AND w2.col = hid.j + 1
+      JOIN el b2 ON b2.tower = '{t}' AND b2.tensor = 'b2' AND b2.col = w2.row_idx + 1
+      GROUP BY hid.id, w2.row_idx)"""
+
+    embed_users = f"{user_inputs},{layers.format(t='user')}\nSELECT id AS user_id, list(v ORDER BY k) AS vec FROM vout GROUP BY id"
+
+    code = "CASE category " + " ".join(f"WHEN '{g}' THEN {i}" for i, g in enumerate(GENRES)) + " END"
+    item_inputs = LATEST_ITEM_FEATURES_SQL
+    assert item_inputs.strip().startswith("WITH")
+    item_cte = item_inputs.strip()[len("WITH"):]
+    last_select = item_cte.rindex("SELECT item_id, category")
+    item_ctes, item_select = item_cte[:last_select].rstrip().rstrip(","), item_cte[last_select:]
+    embed_items = f"""
+WITH {item_ctes},
+lf AS ({item_select}),
+{weights.strip()},
+num AS (SELECT item_id, [price_tier::DOUBLE, item_impressions_before::DOUBLE, item_clicks_before::DOUBLE, item_ctr_before] AS x,
+               {code} AS code FROM lf),
+nr AS (SELECT item_id, code, unnest(x) AS x, generate_subscripts(x, 1) AS col FROM num WHERE code IS NOT NULL),
+zn AS (SELECT nr.item_id AS id, nr.col + 8 AS col, (nr.x - mn.w) / sc.w AS z
+       FROM nr JOIN el mn ON mn.tower = 'item' AND mn.tensor = 'mean' AND mn.col = nr.col
+       JOIN el sc ON sc.tower = 'item' AND sc.tensor = 'scale' AND sc.col = nr.col),
+ze AS (SELECT DISTINCT nr.item_id AS id, e.col, e.w AS z FROM nr JOIN el e ON e.tower = 'item' AND e.tensor = 'cat_embed' AND e.row_idx = nr.code),
+z AS (SELECT * FROM zn UNION ALL SELECT * FROM ze),{layers.format(t='item')},
+vecs AS (SELECT id AS item_id, list(v ORDER BY k) AS vec FROM vout GROUP BY id)
+SELECT num.item_id, vecs.vec FROM num LEFT JOIN vecs USING (item_id)"""
+
+    candidates = f"""{user_inputs},{layers.format(t='user')},
+iv AS (SELECT item_id, unnest(CAST(vec AS DOUBLE[])) AS w, generate_subscripts(vec, 1) - 1 AS k FROM item_vectors),
+s AS (SELECT vout.id AS user_id, iv.item_id, sum(vout.v * iv.w) AS score FROM vout JOIN iv ON iv.k = vout.k GROUP BY vout.id, iv.item_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank FROM s)
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM ranked WHERE rank <= 200"""
+    return {"embed_users": embed_users, "embed_items": embed_items, "embedding_candidates": candidates}
+
+
+TOWER_SQL = _tower_sql()
+EMBED_USERS_SQL = TOWER_SQL["embed_users"]
+EMBED_ITEMS_SQL = TOWER_SQL["embed_items"]
+EMBEDDING_CANDIDATES_SQL = TOWER_SQL["embedding_candidates"]

@@ -35,3 +35,14 @@ def test_heuristic_recommendations_match_brute_force(spark, sf001):
     assert (cold.reason == sv.REASON_COLD).all()
     assert (recs[~recs.cold_start].reason == sv.REASON_HEURISTIC).all()
     assert recs.model_score.isna().all()
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_towers_match_relational_sql(spark, request, tables):
+    from ranklane.operators import retrieval as rt
+
+    root = request.getfixturevalue(tables)
+    con = duck(root)
+    assert_matches(serving.embed_users(spark, root), con, rt.EMBED_USERS_SQL, tol=1e-6)
+    assert_matches(serving.embed_items(spark, root), con, rt.EMBED_ITEMS_SQL, tol=1e-6)
+    assert_matches(serving.embedding_candidates(spark, root), con, rt.EMBEDDING_CANDIDATES_SQL, tol=1e-6)
