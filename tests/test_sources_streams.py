@@ -188,3 +188,14 @@ def test_one_pass_state_equals_per_table_state(spark, sf001):
     assert _rows(s.fatigue) == _rows(st.fatigue_state(events, DEFAULT_AS_OF))
     assert _rows(s.item_state) == _rows(st.item_state(events))
     assert _rows(s.popularity) == _rows(st.item_popularity(events))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_decode_and_export_match_sql(spark, request, tables):
+    from ranklane.plans import ingest as jobs
+    from tests.oracle import assert_matches, duck
+
+    root = request.getfixturevalue(tables)
+    con = duck(root)
+    assert_matches(jobs.decode_events(spark, root), con, wire.DECODE_EVENTS_SQL)
+    assert_matches(jobs.export_events_csv(spark, root), con, eventlog.EXPORT_EVENTS_CSV_SQL)
