@@ -363,7 +363,7 @@ tf AS (SELECT event_id, price_tier, item_impressions_before, item_clicks_before,
   (item_clicks_before + 1.0) / (item_impressions_before + 20.0) AS item_ctr_before,
   CAST({_CODE} AS INTEGER) AS category_code, user_clicks_before, CAST(is_new_user AS INTEGER) AS is_new_user,
   {_SHARES},
-  label, split, item_id
+  label, split, item_id, ts
   FROM sp)
 """
 

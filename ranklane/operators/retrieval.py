@@ -334,10 +334,56 @@ iv AS (SELECT item_id, unnest(CAST(vec AS DOUBLE[])) AS w, generate_subscripts(v
 s AS (SELECT vout.id AS user_id, iv.item_id, sum(vout.v * iv.w) AS score FROM vout JOIN iv ON iv.k = vout.k GROUP BY vout.id, iv.item_id),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank FROM s)
 SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM ranked WHERE rank <= 200"""
-    return {"embed_users": embed_users, "embed_items": embed_items, "embedding_candidates": candidates}
+    from ranklane.operators.datasets import RETRIEVAL_BASE_SQL
+
+    click_x = ", ".join(["user_clicks_before::DOUBLE", "is_new_user::DOUBLE"] + [f"user_share_{g}" for g in GENRES])
+    ranks = f"""
+WITH {RETRIEVAL_BASE_SQL.strip()},
+cl AS (SELECT event_id || '|' || CAST(ts AS VARCHAR) AS event_id, item_id, [{click_x}] AS x
+       FROM tf WHERE split = 'valid' AND label = 1),
+xr AS (SELECT event_id AS user_id, unnest(x) AS x, generate_subscripts(x, 1) AS col FROM cl),
+{weights.strip()},
+z AS (SELECT xr.user_id AS id, xr.col, (xr.x - mn.w) / sc.w AS z
+      FROM xr JOIN el mn ON mn.tower = 'user' AND mn.tensor = 'mean' AND mn.col = xr.col
+      JOIN el sc ON sc.tower = 'user' AND sc.tensor = 'scale' AND sc.col = xr.col),{layers.format(t='user')},
+iv AS (SELECT item_id, unnest(CAST(vec AS DOUBLE[])) AS w, generate_subscripts(vec, 1) - 1 AS k FROM item_vectors),
+sc2 AS (SELECT vout.id AS event_id, iv.item_id, sum(vout.v * iv.w) AS score FROM vout JOIN iv ON iv.k = vout.k GROUP BY vout.id, iv.item_id),
+tru AS (SELECT cl.event_id, cl.item_id, sc2.score AS own FROM cl JOIN sc2 ON sc2.event_id = cl.event_id AND sc2.item_id = cl.item_id),
+rk AS (SELECT tru.event_id, count(*) FILTER (WHERE sc2.score > tru.own OR (sc2.score = tru.own AND sc2.item_id < tru.item_id)) AS true_rank
+       FROM tru JOIN sc2 ON sc2.event_id = tru.event_id GROUP BY tru.event_id),
+nitems AS (SELECT count(*) AS n FROM item_vectors)"""
+    recall = ranks + """
+SELECT CAST(ks.k AS INTEGER) AS k, count(*) AS clicks,
+  (count(*) FILTER (WHERE rk.true_rank < ks.k))::DOUBLE / nullif(count(*), 0) AS recall
+FROM cl LEFT JOIN rk USING (event_id), (VALUES (50), (100), (200)) ks(k) GROUP BY ks.k"""
+    percentile = ranks + """
+SELECT count(*) AS clicks, avg(true_rank / n)::DOUBLE AS mean_percentile, median(true_rank / n)::DOUBLE AS median_percentile
+FROM rk, nitems"""
+    baselines = f"""
+WITH {RETRIEVAL_BASE_SQL.strip()},
+cl AS (SELECT event_id, item_id FROM tf WHERE split = 'valid' AND label = 1),
+lt AS (SELECT DISTINCT ON (item_id) item_id, item_impressions_before FROM rt ORDER BY item_id, ts DESC, event_id DESC),
+pos AS (SELECT iv.item_id, row_number() OVER (ORDER BY coalesce(lt.item_impressions_before, 0) DESC, iv.item_id) AS p
+        FROM item_vectors iv LEFT JOIN lt USING (item_id)),
+nitems AS (SELECT count(*) AS n FROM item_vectors)
+SELECT CAST(ks.k AS INTEGER) AS k,
+  (count(*) FILTER (WHERE pos.p <= ks.k))::DOUBLE / nullif(count(*), 0) AS popularity_recall,
+  least(ks.k / any_value(nitems.n), 1.0)::DOUBLE AS chance_recall
+FROM cl LEFT JOIN pos USING (item_id), nitems, (VALUES (50), (100), (200)) ks(k) GROUP BY ks.k"""
+    return {
+        "embed_users": embed_users,
+        "embed_items": embed_items,
+        "embedding_candidates": candidates,
+        "recall_at_k": recall,
+        "true_item_percentile": percentile,
+        "recall_baselines": baselines,
+    }
 
 
 TOWER_SQL = _tower_sql()
 EMBED_USERS_SQL = TOWER_SQL["embed_users"]
 EMBED_ITEMS_SQL = TOWER_SQL["embed_items"]
 EMBEDDING_CANDIDATES_SQL = TOWER_SQL["embedding_candidates"]
+RECALL_AT_K_SQL = TOWER_SQL["recall_at_k"]
+TRUE_ITEM_PERCENTILE_SQL = TOWER_SQL["true_item_percentile"]
+RECALL_BASELINES_SQL = TOWER_SQL["recall_baselines"]

@@ -46,3 +46,15 @@ def test_towers_match_relational_sql(spark, request, tables):
     assert_matches(serving.embed_users(spark, root), con, rt.EMBED_USERS_SQL, tol=1e-6)
     assert_matches(serving.embed_items(spark, root), con, rt.EMBED_ITEMS_SQL, tol=1e-6)
     assert_matches(serving.embedding_candidates(spark, root), con, rt.EMBEDDING_CANDIDATES_SQL, tol=1e-6)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_retrieval_metrics_match_relational_sql(spark, request, tables):
+    from ranklane.operators import retrieval as rt
+    from ranklane.plans import retrieval as jobs
+
+    root = request.getfixturevalue(tables)
+    con = duck(root)
+    assert_matches(jobs.recall_at_k(spark, root), con, rt.RECALL_AT_K_SQL)
+    assert_matches(jobs.true_item_percentile(spark, root), con, rt.TRUE_ITEM_PERCENTILE_SQL)
+    assert_matches(jobs.recall_baselines(spark, root), con, rt.RECALL_BASELINES_SQL)
