@@ -58,3 +58,14 @@ def test_retrieval_metrics_match_relational_sql(spark, request, tables):
     assert_matches(jobs.recall_at_k(spark, root), con, rt.RECALL_AT_K_SQL)
     assert_matches(jobs.true_item_percentile(spark, root), con, rt.TRUE_ITEM_PERCENTILE_SQL)
     assert_matches(jobs.recall_baselines(spark, root), con, rt.RECALL_BASELINES_SQL)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_bulk_recommendation_matches_relational_sql(spark, request, tables):
+    root = request.getfixturevalue(tables)
+    con = duck(root)
+    assert_matches(serving.retrieve(spark, root), con, sv.RETRIEVE_SQL, tol=1e-6)
+    assert_matches(serving.hydrate_candidates(spark, root), con, sv.HYDRATE_CANDIDATES_SQL)
+    assert_matches(serving.heuristic_score(spark, root), con, sv.HEURISTIC_SCORE_SQL, tol=1e-6)
+    assert_matches(serving.recommend_heuristic(spark, root), con, sv.RECOMMEND_HEURISTIC_SQL, tol=1e-6)
+    assert_matches(serving.blend_candidates(spark, root), con, sv.BLEND_CANDIDATES_SQL, tol=1e-6)
