@@ -382,3 +382,15 @@ WITH ev AS ({_TRAILING_SQL.format(as_of=_AS_OF_SQL, s=900)})
 SELECT to_timestamp(floor(epoch_us(ts) / 60000000) * 60) AS minute, event_type, count(*) AS events
 FROM ev GROUP BY 1, 2
 """
+
+
+def _freshness_sql() -> str:
+    from ranklane.operators.state import USER_STATE_SQL
+
+    return f"""
+WITH us AS ({USER_STATE_SQL})
+SELECT CASE WHEN count(*) = 0 THEN -1.0
+  ELSE (epoch_us({_AS_OF_SQL}) - epoch_us(max(last_seen_ts))) / 1e6 END::DOUBLE AS seconds FROM us"""
+
+
+FEATURE_FRESHNESS_SQL = _freshness_sql()

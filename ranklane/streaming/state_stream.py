@@ -193,3 +193,14 @@ def batch_state(events: DataFrame, as_of) -> OnlineState:
         item_state=st.item_state_from_partials(merged["items"]),
         popularity=st.popularity_from_partials(merged["popularity"]),
     )
+
+
+# Reference SQL (DuckDB dialect) for windowed popularity with the default
+# one-hour windows sliding by 15 minutes: each click falls in the four
+# windows starting at its 15-minute floor and the three slides before it.
+ITEM_POPULARITY_WINDOWED_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id, ts) * FROM event_log WHERE event_type = 'click'),
+w AS (SELECT item_id, to_timestamp(floor(epoch(ts) / 900) * 900 - k * 900) AS window_start FROM ev, range(0, 4) t(k))
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, item_id, count(*) AS clicks
+FROM w GROUP BY window_start, item_id
+"""

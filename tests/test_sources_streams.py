@@ -199,3 +199,16 @@ def test_decode_and_export_match_sql(spark, request, tables):
     con = duck(root)
     assert_matches(jobs.decode_events(spark, root), con, wire.DECODE_EVENTS_SQL)
     assert_matches(jobs.export_events_csv(spark, root), con, eventlog.EXPORT_EVENTS_CSV_SQL)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_windowed_popularity_and_freshness_match_sql(spark, request, tables):
+    from ranklane.operators import monitoring as mon
+    from ranklane.plans import monitoring as mjobs
+    from ranklane.plans import streams as sjobs
+    from tests.oracle import assert_matches, duck
+
+    root = request.getfixturevalue(tables)
+    con = duck(root)
+    assert_matches(sjobs.item_popularity_windowed(spark, root), con, ss.ITEM_POPULARITY_WINDOWED_SQL)
+    assert_matches(mjobs.feature_freshness(spark, root), con, mon.FEATURE_FRESHNESS_SQL)
