@@ -140,9 +140,10 @@ def label_balance(dataset: DataFrame) -> DataFrame:
 
 def write_training_set(dataset: DataFrame, path: str, files: int | None = None) -> None:
     """Write the set as Parquet in ``(ts, event_id)`` order: range-partitioned
-    on time, sorted within files (so file statistics prune time ranges)."""
-    n = files or max(1, dataset.sparkSession.sparkContext.defaultParallelism)
-    dataset.repartitionByRange(n, *SPLIT_ORDER).sortWithinPartitions(*SPLIT_ORDER).write.mode("overwrite").parquet(path)
+    on time (into ``files`` ranges, else the session's shuffle-partition
+    count), sorted within files so file statistics prune time ranges."""
+    ranged = dataset.repartitionByRange(files, *SPLIT_ORDER) if files else dataset.repartitionByRange(*SPLIT_ORDER)
+    ranged.sortWithinPartitions(*SPLIT_ORDER).write.mode("overwrite").parquet(path)
 
 
 def split_boundary(dataset: DataFrame, valid_fraction: float = VALID_FRACTION, bucket_seconds: int = 60) -> dict | None:
