@@ -54,8 +54,10 @@ _SHIPPED: set[str] = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (for Arrow-batch
-    functions), by zipping it into the work root and adding it with
-    ``addPyFile`` once per application."""
+    functions): zip it in memory, write the archive through the Hadoop file
+    system into the shared work root, and add it with ``addPyFile`` once per
+    application."""
+    import io
     import os
     import zipfile
 
@@ -64,15 +66,21 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_dir(spark, "pyfiles")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "ranklane.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(pkg):
             for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
+                if f.endswith(".py"):
                     full = os.path.join(base, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    sc.addPyFile(archive)
+    target = fresh_dir(spark, "pyfiles") + "/ranklane.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(fs.makeQualified(path).toString())
     _SHIPPED.add(app)
