@@ -229,8 +229,8 @@ SELECT event_type, count(*) AS events, max(ts) AS latest_ts FROM ev GROUP BY eve
 LOG_COVERAGE_SQL = f"""
 WITH ev AS ({_EV_SQL})
 SELECT count(DISTINCT user_id) AS users, count(DISTINCT item_id) AS items, count(DISTINCT session_id) AS sessions,
-  CAST(to_timestamp(floor(epoch(min(ts)) / 86400) * 86400) AS DATE) AS first_date,
-  CAST(to_timestamp(floor(epoch(max(ts)) / 86400) * 86400) AS DATE) AS last_date
+  (DATE '1970-01-01' + CAST(floor(epoch(min(ts)) / 86400) AS INTEGER)) AS first_date,
+  (DATE '1970-01-01' + CAST(floor(epoch(max(ts)) / 86400) AS INTEGER)) AS last_date
 FROM ev
 """
 
