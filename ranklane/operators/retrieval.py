@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ranklane.config import BLEND_SUPPLEMENT, CANDIDATE_POOL, GENRES, RECALL_KS
+from ranklane.config import CANDIDATE_POOL, GENRES, RECALL_KS
 from ranklane.functions import towers as tw
 from ranklane.functions.columns import smoothed_rate
 from ranklane.operators.datasets import genre_code

@@ -1,5 +1,3 @@
-import math
-
 import pytest
 
 from ranklane.operators import serving as sv
