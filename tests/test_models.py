@@ -10,6 +10,7 @@ from ranklane.plans import evaluation, retrieval
 
 
 def test_embedding_candidates_match_brute_force(spark):
+    # Made-up vectors for the test, with one duplicated item vector to force a tie.
     rng = np.random.default_rng(3)
     items = [(f"i{j:03d}", [float(x) for x in np.round(rng.normal(size=4), 1)]) for j in range(40)]
     items.append(("i999", list(items[5][1])))
