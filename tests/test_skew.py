@@ -74,3 +74,23 @@ def test_hot_user_state(spark):
     recent = {r["user_id"]: r["items"] for r in st.recent_items(events, DEFAULT_AS_OF).collect()}
     clicks = sorted((r for r in heavy if r[1] == "click"), key=lambda r: (r[12], r[0]), reverse=True)
     assert recent["u_heavy"] == [r[3] for r in clicks[:50]]
+
+
+def test_later_events_never_change_earlier_rows(spark, sf001):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from ranklane.sources import tables
+
+    events = tables.event_log(spark, sf001)
+    cut = datetime(2025, 3, 20, 12, 0, tzinfo=UTC)
+    cols = ["event_id"] + ds.RANKING_COUNTS
+    full = ds.ranking_dataset(events, DEFAULT_AS_OF).where(F.col("ts") < F.lit(cut))
+    early = ds.ranking_dataset(events.where(F.col("ts") < F.lit(cut)), DEFAULT_AS_OF)
+    a = sorted(tuple(r) for r in full.select(*cols).collect())
+    b = sorted(tuple(r) for r in early.select(*cols).collect())
+    assert a == b and len(a) > 0
+    rf = ds.retrieval_dataset(events, DEFAULT_AS_OF).where(F.col("ts") < F.lit(cut)).drop("label")
+    re_ = ds.retrieval_dataset(events.where(F.col("ts") < F.lit(cut)), DEFAULT_AS_OF).drop("label")
+    assert sorted(map(tuple, rf.collect())) == sorted(map(tuple, re_.collect()))
