@@ -67,3 +67,7 @@ def test_bulk_recommendation_matches_relational_sql(spark, request, tables):
     assert_matches(serving.heuristic_score(spark, root), con, sv.HEURISTIC_SCORE_SQL, tol=1e-6)
     assert_matches(serving.recommend_heuristic(spark, root), con, sv.RECOMMEND_HEURISTIC_SQL, tol=1e-6)
     assert_matches(serving.blend_candidates(spark, root), con, sv.BLEND_CANDIDATES_SQL, tol=1e-6)
+
+
+def test_recommendation_health_matches_sql(spark, sf001):
+    assert_matches(serving.recommendation_health(spark, sf001), duck(sf001), sv.RECOMMENDATION_HEALTH_SQL, tol=1e-9)

@@ -212,3 +212,25 @@ def test_windowed_popularity_and_freshness_match_sql(spark, request, tables):
     con = duck(root)
     assert_matches(sjobs.item_popularity_windowed(spark, root), con, ss.ITEM_POPULARITY_WINDOWED_SQL)
     assert_matches(mjobs.feature_freshness(spark, root), con, mon.FEATURE_FRESHNESS_SQL)
+
+
+def test_retention_drops_whole_old_days(spark, sf001, tmp_path):
+    path = str(tmp_path / "log")
+    log = eventlog.store_events(tables.event_log(spark, sf001), path)
+    before = {r["event_date"]: r["rows"] for r in eventlog.rows_per_day(spark, path).collect()}
+    dropped = eventlog.apply_retention(spark, log, DEFAULT_AS_OF, 5)
+    after = {r["event_date"]: r["rows"] for r in eventlog.rows_per_day(spark, path).collect()}
+    cutoff = DEFAULT_AS_OF.date().toordinal() - 5
+    assert dropped and all(d.toordinal() < cutoff for d in dropped)
+    assert after == {d: n for d, n in before.items() if d.toordinal() >= cutoff}
+
+
+def test_scan_prunes_day_partitions(spark, sf001, tmp_path):
+    path = str(tmp_path / "log")
+    eventlog.store_events(tables.event_log(spark, sf001), path)
+    start, end = datetime(2025, 3, 24, tzinfo=UTC), datetime(2025, 3, 31, tzinfo=UTC)
+    df = eventlog.scan_events(spark, path, start, end)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    files = set(r[0].split("/event_date=")[1].split("/")[0] for r in df.select(F.input_file_name()).distinct().collect())
+    assert files and all("2025-03-24" <= f <= "2025-03-30" for f in files)
