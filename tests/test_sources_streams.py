@@ -234,3 +234,31 @@ def test_scan_prunes_day_partitions(spark, sf001, tmp_path):
     assert "PartitionFilters: [isnotnull(event_date" in plan
     files = set(r[0].split("/event_date=")[1].split("/")[0] for r in df.select(F.input_file_name()).distinct().collect())
     assert files and all("2025-03-24" <= f <= "2025-03-30" for f in files)
+
+
+def test_online_updater_equals_batch_state(spark, sf001):
+    from ranklane.plans import streams as sjobs
+
+    got = sjobs.online_feature_stream(spark, sf001)
+    events = wire.valid_events(wire.decode_events(tables.wire_messages(spark, sf001)))
+    s = ss.batch_state(events, DEFAULT_AS_OF)
+    counters = ["user_id", "impressions", "clicks", "add_to_cart", "purchase", "revenue", "last_seen_ts"]
+    assert _rows(got.select(*counters)) == _rows(s.user_state.select(*counters))
+    recent = {r["user_id"]: list(r["items"]) for r in s.recent_items.collect()}
+    cats = {}
+    for r in s.category_state.collect():
+        cats.setdefault(r["user_id"], {})[r["category"]] = r["clicks"]
+    for r in got.collect():
+        assert list(r["recent"]) == recent.get(r["user_id"], [])
+        assert dict(r["category_clicks"]) == cats.get(r["user_id"], {})
+
+
+def test_hourly_records_are_both_publications(spark, sf001):
+    from ranklane.plans import features as fjobs
+    from ranklane.plans import hourly
+
+    def as_rows(df):
+        return sorted((r["key"], tuple(sorted(r["fields"].items())), str(r["expires_at"])) for r in df.collect())
+
+    both = fjobs.publish_user_features(spark, sf001).unionByName(fjobs.publish_item_features(spark, sf001))
+    assert as_rows(hourly.hourly_feature_refresh(spark, sf001)) == as_rows(both)
