@@ -87,11 +87,18 @@ def embed_items(latest: DataFrame, tower: tw.Tower, genres: Sequence[str] = GENR
     return rows.mapInPandas(run, "id string, vec array<double>").withColumnRenamed("id", "item_id")
 
 
-def _item_blocks(items: DataFrame, block_items: int) -> list[tuple[np.ndarray, np.ndarray]]:
+MAX_CATALOG_ITEMS = 5_000_000
+
+
+def _item_blocks(items: DataFrame, block_items: int, max_items: int = MAX_CATALOG_ITEMS) -> list[tuple[np.ndarray, np.ndarray]]:
     """The item matrix in id order, split into blocks of at most
-    ``block_items`` rows. The catalog bounds its size."""
+    ``block_items`` rows for broadcasting. Its size is the catalog's, which
+    does not grow with traffic; a catalog beyond ``max_items`` is refused
+    rather than pulled through the driver."""
     ordered = items.where(F.col("vec").isNotNull()).select("item_id", "vec")
     n = ordered.count()
+    if n > max_items:
+        raise ValueError(f"{n} item vectors exceed the broadcast bound of {max_items}; raise max_items deliberately")
     blocks = []
     if n == 0:
         return blocks
