@@ -75,3 +75,30 @@ def test_towers_beat_chance(spark, sf001):
     assert metrics["recall"]["200"] > chance["200"]
     assert metrics["percentile"]["mean_percentile"] < 0.5
     assert stored.where(F.col("vec").isNotNull()).count() > 0
+
+
+def test_ranker_learns_planted_signal(spark):
+    from ranklane.operators import evaluation as ev
+
+    # Made-up training rows: clicks follow the user's category share, not item popularity.
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(4000):
+        share_clicks = int(rng.integers(0, 20))
+        user_clicks = 20
+        item_clicks = int(rng.integers(0, 50))
+        p = 0.05 + 0.8 * share_clicks / 20.0
+        label = int(rng.random() < p)
+        rows.append((f"e{i}", 0, 2, int(rng.integers(0, 5)), 100, item_clicks, (item_clicks + 1) / 120.0, user_clicks,
+                     share_clicks, (share_clicks + 1) / (user_clicks + 20.0), 0, int(rng.integers(0, 10)), label,
+                     "valid" if i % 5 == 0 else "train"))
+    cols = ["event_id"] + list(rk.RANKER_INPUTS) + ["position", "label", "split"]
+    df = spark.createDataFrame(rows, cols)
+    rows_df = df.withColumn("weight", F.lit(1.0)).withColumn("_is_valid", F.col("split") == "valid")
+    model = rk.train_ranker(rows_df, None, 5, max_iter=50)
+    valid = df.where(F.col("split") == "valid")
+    scored = rk.score(model, valid, 5)
+    model_auc = ev.exact_auc(scored, "model_score").first()["auc"]
+    popularity_auc = ev.exact_auc(valid, "item_clicks_before").first()["auc"]
+    best_auc = ev.exact_auc(valid, "user_category_share_before").first()["auc"]
+    assert model_auc > best_auc - 0.03 and model_auc > popularity_auc + 0.15
