@@ -102,3 +102,40 @@ def test_ranker_learns_planted_signal(spark):
     popularity_auc = ev.exact_auc(valid, "item_clicks_before").first()["auc"]
     best_auc = ev.exact_auc(valid, "user_category_share_before").first()["auc"]
     assert model_auc > best_auc - 0.03 and model_auc > popularity_auc + 0.15
+
+
+def test_towers_learn_planted_signal(spark):
+    from ranklane.functions.tower_training import to_towers
+    from ranklane.operators import two_tower as ttw
+
+    # Made-up clicks: each user clicks only items of a favourite genre.
+    rng = np.random.default_rng(4)
+    n_items, n_users = 30, 300
+    item_code = np.arange(n_items) % 10
+    item_num = rng.normal(size=(n_items, 4))
+    fav = rng.integers(0, 10, size=n_users)
+    users = np.zeros((n_users, 12))
+    users[:, 0] = rng.normal(size=n_users)
+    users[np.arange(n_users), 2 + fav] = 3.0
+    rows, held = [], []
+    for k in range(4000):
+        u = int(rng.integers(n_users))
+        j = int(rng.choice(np.nonzero(item_code == fav[u])[0]))
+        (held if k % 5 == 0 else rows).append((u, j))
+    counts = np.bincount([j for _, j in rows], minlength=n_items)
+    logq = np.log(counts / counts.sum())
+    data = [
+        (f"e{k}", f"i{j:02d}", int(item_code[j]), users[u].tolist(), item_num[j].tolist(), float(logq[j]))
+        for k, (u, j) in enumerate(rows)
+    ]
+    df = spark.createDataFrame(data, "event_id string, item_id string, code int, zu array<double>, zi array<double>, log_q double")
+    params, history = ttw.train(df, shards=2, epochs=30, batch=256, lr=0.01)
+    assert history[-1] < history[0]
+    user, item = to_towers(params, np.zeros(12), np.ones(12), np.zeros(4), np.ones(4))
+    v = tw.item_vectors(item, item_code, item_num)
+    u = tw.user_vectors(user, users[[u for u, _ in held]])
+    ranks = tw.true_ranks(u @ v.T, np.array([j for _, j in held]))
+    tower_recall = float(np.mean(ranks < 3))
+    popular = set(np.argsort(-counts, kind="stable")[:3])
+    popularity_recall = float(np.mean([j in popular for _, j in held]))
+    assert tower_recall > 0.6 and tower_recall > popularity_recall + 0.3
