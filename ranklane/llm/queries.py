@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ranklane.llm import decontaminate, simhash, urls
+from ranklane.llm import decontaminate, simhash, substrings, urls
 from ranklane.llm.common import table
 
 URL_RULES = [
@@ -29,3 +30,10 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page may be used, by rules and by the trust of its host."""
     return urls.judge_pages(table(spark, root, "pages"), spark.createDataFrame(URL_RULES, "rule string, verdict string"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats earlier ones, and a digest of the words that stay."""
+    cleaned = substrings.remove_repeats(table(spark, root, "documents").select("doc_id", "text"))
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
