@@ -105,6 +105,11 @@ def answer(asked: DataFrame, reply: Callable[[list[bytes]], list[bytes]]) -> Dat
     """``answers`` for each ``block``: one from each bucket it asked, in their
     order. ``reply`` gets what all blocks sent to one bucket."""
     said = asked.groupBy("bucket").applyInArrow(lambda t: _answered(t, reply), "block long, bucket int, answer binary")
+    return by_block(said)
+
+
+def by_block(said: DataFrame) -> DataFrame:
+    """``answers`` for each ``block`` out of the rows ``block``, ``bucket``, ``answer``."""
     return said.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "answer"))).alias("a")).select("block", F.col("a.answer").alias("answers"))
 
 

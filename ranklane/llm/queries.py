@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklane.llm import decontaminate, simhash, substrings, urls
+from ranklane.llm import decontaminate, scoring, simhash, substrings, urls
 from ranklane.llm.common import table
 
 URL_RULES = [
@@ -17,6 +17,11 @@ URL_RULES = [
 ]
 
 
+def fold(folds: int) -> Column:
+    """A document's fold by the CRC-32 of its id, to hold documents out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold passages of benchmark items."""
     return decontaminate.find_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
@@ -37,3 +42,10 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     cleaned = substrings.remove_repeats(table(spark, root, "documents").select("doc_id", "text"))
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of all documents, learned from six of seven folds."""
+    documents = table(spark, root, "documents").select("doc_id", "text", (fold(7) == 2).alias("held_out"))
+    scored = scoring.score_texts(documents.withColumn("learn", ~F.col("held_out")))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
