@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklane.llm import decontaminate, scoring, simhash, substrings, urls
+from ranklane.llm import decontaminate, language, neighbours, pieces, scoring, simhash, substrings, toxicity, urls
 from ranklane.llm.common import table
 
 URL_RULES = [
@@ -49,3 +51,34 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     documents = table(spark, root, "documents").select("doc_id", "text", (fold(7) == 2).alias("held_out"))
     scored = scoring.score_texts(documents.withColumn("learn", ~F.col("held_out")))
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three of four folds."""
+    documents = table(spark, root, "documents").select("doc_id", "text", "lang", (fold(4) == 2).alias("held_out"))
+    models = language.learn_languages(documents.where(~F.col("held_out")))
+    return language.identify(documents.drop("lang"), models).drop("text")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is, learned from four of five folds of the labelled ones."""
+    documents = table(spark, root, "documents").select("doc_id", "text", (fold(5) == 0).alias("held_out"))
+    labels = table(spark, root, "labels").select("doc_id", "toxic").where(fold(5) != 0)
+    model = toxicity.learn_toxicity(documents.join(labels, "doc_id"))
+    return toxicity.score_toxicity(documents, model).drop("text")
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Two sampled segmentations of every document."""
+    return pieces.sample_pieces(table(spark, root, "documents").select("doc_id", "text"), piece_model())
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all."""
+    vectors = table(spark, root, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest(neighbours.build_index(vectors), vectors.where("vec_id % 50 = 0"))

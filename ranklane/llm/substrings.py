@@ -107,7 +107,10 @@ def answer_phrases(sent: list[bytes]) -> list[bytes]:
     parts = [_phrase_parts(s) for s in sent]
     keys = np.sort(np.concatenate([np.concatenate([k, k[several]]) for k, several in parts]))
     twice = np.unique(keys[1:][keys[1:] == keys[:-1]])
-    return [np.isin(k, twice).astype(np.uint8).tobytes() for k, _ in parts]
+    if not len(twice):
+        return [bytes(len(k)) for k, _ in parts]
+    at = lambda k: np.minimum(np.searchsorted(twice, k), len(twice) - 1)
+    return [(twice[at(k)] == k).astype(np.uint8).tobytes() for k, _ in parts]
 
 
 def ask_windows(row: dict, key: str, text: str, length: int, buckets: int) -> Iterator[tuple[int, bytes]]:
