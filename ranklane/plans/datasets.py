@@ -61,8 +61,8 @@ def label_impressions(spark: SparkSession, root: str) -> DataFrame:
     return ds.label_impressions(tables.event_log(spark, root))
 
 
-def temporal_split(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return split_ranking_set(spark, root, as_of).select("event_id", "ts", "split")
+def temporal_split(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, valid_fraction=VALID_FRACTION) -> DataFrame:
+    return split_ranking_set(spark, root, as_of, valid_fraction).select("event_id", "ts", "split")
 
 
 def label_balance(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

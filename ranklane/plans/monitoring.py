@@ -23,8 +23,10 @@ def top_share(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return mon.top_share(tables.served_slots(spark, root), n)
 
 
-def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return mon.catalog_coverage(tables.served_slots(spark, root), tables.item_catalog(spark, root))
+def catalog_coverage(spark: SparkSession, root: str, catalog_size: int | None = None) -> DataFrame:
+    """``catalog_size`` defaults to the number of stored items."""
+    items = tables.item_catalog(spark, root) if catalog_size is None else catalog_size
+    return mon.catalog_coverage(tables.served_slots(spark, root), items)
 
 
 def served_gini(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from ranklane import schema as S
 from ranklane.config import DEFAULT_AS_OF
 from ranklane.operators import state as st
+from ranklane.plans import datasets as dataset_jobs
+from ranklane.plans import monitoring as monitoring_jobs
+from ranklane.plans import retrieval as retrieval_jobs
 from ranklane.sources import eventlog, tables, wire
 from ranklane.streaming import ingest, replay
 from ranklane.streaming import state_stream as ss
@@ -262,3 +265,33 @@ def test_hourly_records_are_both_publications(spark, sf001):
 
     both = fjobs.publish_user_features(spark, sf001).unionByName(fjobs.publish_item_features(spark, sf001))
     assert as_rows(hourly.hourly_feature_refresh(spark, sf001)) == as_rows(both)
+
+
+def test_only_whole_json_objects_with_text_ids_are_events(spark):
+    """The payloads are made up."""
+    good = {
+        "event_id": "e", "event_type": "click", "user_id": "u", "item_id": "i", "session_id": "s", "surface": "search", "device": "ios",
+        "position": 1, "is_new_user": False, "category": "news", "price_tier": 2, "ts": "2025-03-29T00:00:00Z",
+    }
+    text = json.dumps(good)
+    payloads = [text, text + " garbage", text + "," + text, text + ', "x": {}', text.replace('"', "'"), json.dumps(good | {"event_id": 5}), json.dumps(good | {"user_id": {"a": 1}}), json.dumps(good | {"impression_id": None}), f" {text}\n"]
+    raw = spark.createDataFrame([(0, i, p) for i, p in enumerate(payloads)], "msg_partition int, msg_offset long, payload string")
+    got = [r.reject_reason for r in wire.decode_events(raw).orderBy("msg_offset").collect()]
+    assert got == [None, "bad_json", "bad_json", "bad_json", "bad_json", "bad_value", "bad_value", None, None]
+
+
+def test_exported_text_comes_back_unchanged(spark, sf001, tmp_path):
+    """The texts are made up."""
+    texts = ["  outer ", 'say "x"', "back\\slash", "a,b", "line\nbreak", "", None, "\\", '"']
+    one = tables.event_log(spark, sf001).limit(1).drop("session_id", "impression_id")
+    rows = one.crossJoin(spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "session_id string, impression_id string"))
+    eventlog.export_csv(rows, str(tmp_path / "csv"))
+    got = {r.session_id: r.impression_id for r in eventlog.read_export(spark, str(tmp_path / "csv")).collect()}
+    assert [got[str(i)] for i in range(len(texts))] == texts
+
+
+def test_job_parameters(spark, sf001):
+    assert [r.k for r in retrieval_jobs.recall_at_k(spark, sf001, ks=(10, 20)).collect()] == [10, 20]
+    assert monitoring_jobs.catalog_coverage(spark, sf001, catalog_size=10_000_000).first()["catalog_items"] == 10_000_000
+    split = {r.split: r["count"] for r in dataset_jobs.temporal_split(spark, sf001, valid_fraction=0.5).groupBy("split").count().collect()}
+    assert abs(split["valid"] - split["train"]) < 0.05 * sum(split.values())
