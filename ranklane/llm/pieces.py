@@ -60,20 +60,43 @@ class Pieces:
         self.bytes = {int(n[1:-1], 16): i for i, n in enumerate(names) if self.model.is_byte(i)}
         usable = [i for i in range(size) if not special[i] and names[i] and chr(SPACE) not in names[i][1:]]
         self.longest = min(CELL, max(len(names[i]) for i in usable))
+        self.spelled = self.weight[list(self.bytes.values())].mean() if self.bytes else self.weight.min()  # for a byte
         self.tables = []
         for n in range(1, self.longest + 1):
             own = np.array([i for i in usable if len(names[i]) == n], np.int64)
             signs = np.frombuffer("".join(names[i] for i in own).encode("utf-32-le"), "<u4").reshape(-1, n)
             key = np.zeros(len(own), np.uint64)
-            for column in signs.T:
+            for column in signs.T[::-1]:
                 key = self.step(key, column)
             order = np.argsort(key)
-            self.tables.append((key[order], own[order]))
+            some = np.zeros(1 << 18, bool)
+            some[key >> np.uint64(46)] = True
+            self.tables.append((some, key[order], own[order]))
 
     @staticmethod
     def step(key: np.ndarray, sign: np.ndarray) -> np.ndarray:
+        """The hash of a string with one more character before it."""
         return (key ^ (sign + np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15) + (key >> np.uint64(29))
 
+    def find(self, key: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashed strings are pieces, and the pieces."""
+        some, keys, ids = self.tables[length - 1]
+        at = np.flatnonzero(some[key >> np.uint64(46)])
+        if not len(at):
+            return at, at
+        i = np.minimum(np.searchsorted(keys, key[at]), len(keys) - 1)
+        hit = keys[i] == key[at]
+        return at[hit], ids[i[hit]]
+
+    def weights(self, ids: np.ndarray) -> np.ndarray:
+        """Log-weights of pieces; characters spelled in bytes weigh as much as one to four of them."""
+        out = self.weight[np.maximum(ids, 0)]
+        bare = np.flatnonzero(ids < 0)
+        if len(bare):
+            sign = (-2 - ids[bare].astype(np.int64)) % LITERAL
+            out[bare] = self.spelled * (1 + (sign > 0x7F).astype(int) + (sign > 0x7FF) + (sign > 0xFFFF))
+        return out
+
     def spell(self, sign: int) -> list[int]:
         """A character that is no piece, as its bytes' pieces."""
         return [self.bytes.get(b, self.model.unk_id()) for b in chr(sign % LITERAL).encode()]
@@ -88,77 +111,105 @@ def _pieces(name: str) -> Pieces:
 
 
 class Lattices:
-    """The lattices of all distinct words, in cells of up to ``CELL`` characters."""
+    """The lattices of all distinct words, in cells of up to ``CELL`` characters.
+
+    A place is an end of a piece. All cells' first places come first, then their
+    second ones, and so on, longer cells before shorter ones, so that each step
+    of the sums runs over neighbouring values of all cells that reach so far.
+    """
 
     def __init__(self, words: list[str], pieces: Pieces):
         self.pieces = pieces
         sizes = np.array([len(w) for w in words], np.int64)
         signs = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
         signs = np.where(signs == SPACE, SPACE + LITERAL, signs)
-        self.signs = np.insert(signs, np.cumsum(sizes) - sizes, SPACE)
+        signs = np.insert(signs, np.cumsum(sizes) - sizes, SPACE)
         sizes += 1
-        cells = -(-sizes // CELL)
-        self.first_cell, self.cells = np.cumsum(cells) - cells, cells
-        self.start = _ranges(np.zeros(len(words), np.int64), cells) * CELL + np.repeat(np.cumsum(sizes) - sizes, cells)
-        self.end = np.minimum(self.start + CELL, np.repeat(np.cumsum(sizes), cells))
-        left = np.repeat(self.end, self.end - self.start) - np.arange(len(self.signs))
-        longest = pieces.longest
-        self.ids = np.full((len(self.signs), longest), -1, np.int32)
-        key, at = np.zeros(len(self.signs), np.uint64), np.arange(len(self.signs))
-        for n, (keys, ids) in enumerate(pieces.tables):
-            at = at[left[at] > n]
-            key[at] = pieces.step(key[at], self.signs[at + n].astype(np.uint64))
-            if len(keys):
-                i = np.minimum(np.searchsorted(keys, key[at]), len(keys) - 1)
-                self.ids[at, n] = np.where(keys[i] == key[at], ids[i], -1)
-        bare = self.ids[:, 0] < 0
-        self.ids[bare, 0] = -2 - self.signs[bare]
-        self.spelled = pieces.weight[list(pieces.bytes.values())].mean() if pieces.bytes else pieces.weight.min()
+        self.cells = -(-sizes // CELL)
+        self.first_cell = np.cumsum(self.cells) - self.cells
+        start = _ranges(np.zeros(len(words), np.int64), self.cells) * CELL + np.repeat(np.cumsum(sizes) - sizes, self.cells)
+        self.size = np.minimum(start + CELL, np.repeat(np.cumsum(sizes), self.cells)) - start
+        order = np.argsort(-self.size, kind="stable")
+        self.rank = np.empty_like(order)
+        self.rank[order] = np.arange(len(order))
+        deepest = int(self.size.max(initial=0))
+        self.reach = np.searchsorted(-self.size[order], -np.arange(deepest + 1), side="right")  # cells with so many characters
+        self.level = np.concatenate(([0], np.cumsum(self.reach)))
+        level = np.repeat(np.arange(deepest + 1), self.reach)
+        cell = np.arange(len(level)) - self.level[level]
+        self._find(signs[np.maximum(start[order][cell] + level - 1, 0)], np.arange(len(level)) - self.reach[level - 1])
         self._sum()
 
-    def weights(self, ids: np.ndarray) -> np.ndarray:
-        """Log-weights of pieces; characters spelled in bytes weigh as much as one to four of them."""
-        sign = np.where(ids < -1, -2 - ids.astype(np.int64), 0) % LITERAL
-        width = 1 + (sign > 0x7F).astype(int) + (sign > 0x7FF) + (sign > 0xFFFF)
-        return np.where(ids >= 0, self.pieces.weight[np.maximum(ids, 0)], np.where(ids == -1, -np.inf, width * self.spelled))
+    def _find(self, signs: np.ndarray, before: np.ndarray) -> None:
+        """For every place the pieces that end there, by length; ``signs`` are the characters before the places."""
+        width = -(-self.pieces.longest // 8) * 8
+        self.ids = np.full((len(signs), width), -1, np.int32)
+        key, at = np.zeros(len(signs), np.uint64), np.arange(len(signs))
+        unsigned = signs.astype(np.uint64)
+        for n in range(1, min(self.pieces.longest, len(self.reach) - 1) + 1):
+            first, passed = self.level[n], self.reach[n - 1]
+            key, at = key[passed:], at[passed:]
+            key = self.pieces.step(key, unsigned[at])
+            hit, ids = self.pieces.find(key, n)
+            self.ids[first + hit, n - 1] = ids
+            at = before[at]
+        bare = np.flatnonzero(self.ids[:, 0] < 0)
+        self.ids[bare, 0] = -2 - signs[bare]
 
     def _sum(self) -> None:
-        """For every end of a piece: the log-sum over all ways to get there, and how the last piece's length is distributed."""
-        n = len(self.signs)
-        self.total = np.zeros(n + len(self.start))  # a cell with m characters has m + 1 places
-        self.place = self.start + np.arange(len(self.start))
-        self.below = np.ones((n + len(self.start), self.pieces.longest), np.float32)
-        size = self.end - self.start
-        order = np.argsort(-size, kind="stable")
-        start, place, size = self.start[order], self.place[order], size[order]
-        for p in range(1, int(size[0]) + 1 if len(size) else 0):
-            some = int(np.searchsorted(-size, -p, side="right"))
-            longest = min(p, self.pieces.longest)
-            back = np.arange(1, longest + 1)
-            weight = self.weights(self.ids[start[:some, None] + p - back, back - 1]) + self.total[place[:some, None] + p - back]
-            top = weight.max(axis=1)
-            shares = np.cumsum(np.exp(weight - top[:, None]), axis=1)
-            self.total[place[:some] + p] = top + np.log(shares[:, -1])
-            self.below[place[:some] + p, :longest] = shares / shares[:, -1:]
+        """For every place the sum over all ways to get there, and how the last piece's length is distributed."""
+        tilt = -np.median(self.pieces.weight)  # for each character, which keeps the sums of long cells in range
+        self.below = np.full(self.ids.shape, 2, np.float32)
+        total = np.ones(len(self.ids))
+        weight = np.append(np.exp(self.pieces.weight), 0)
+        for p in range(1, len(self.reach)):
+            here = slice(self.level[p], self.level[p + 1])
+            ids, longest, count = self.ids[here], min(p, self.pieces.longest), self.reach[p]
+            shares, so_far = np.empty((longest, count)), np.zeros(count)
+            for n in range(1, longest + 1):
+                own = weight[np.maximum(ids[:, n - 1], -1)]
+                if n == 1:
+                    bare = np.flatnonzero(ids[:, 0] < 0)
+                    own[bare] = np.exp(self.pieces.weights(ids[bare, 0]))
+                so_far = so_far + own * np.exp(n * tilt) * total[self.level[p - n] : self.level[p - n] + count]
+                shares[n - 1] = so_far
+            total[here] = so_far
+            self.below[here, :longest] = (shares / so_far).T
+        self.total = np.log(total[self.level[self.size] + self.rank]) - tilt * self.size
 
     def draw(self, cells: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A random way through each of ``cells``: all pieces in order, their number, and the way's log-probability."""
-        left, chosen, owner, chance = (self.end - self.start)[cells], [], [], -self.total[self.place[cells] + (self.end - self.start)[cells]]
-        walk, step = np.arange(len(cells)), 0
+        rank, left, counts, steps = self.rank[cells], self.size[cells], np.zeros(len(cells), np.int64), []
+        walk = np.arange(len(cells))
         while len(walk):
-            own, step = cells[walk], step + 1
-            u = (_mix(seeds[walk] + np.uint64(step * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
-            length = 1 + (self.below[self.place[own] + left[walk]] <= u[:, None]).sum(axis=1)
-            length = np.minimum(length, left[walk])
-            left[walk] -= length
-            ids = self.ids[self.start[own] + left[walk], length - 1]
-            chance[walk] += self.weights(ids)
-            chosen.append(ids)
-            owner.append(walk)
-            walk = walk[left[walk] > 0]
-        none = np.zeros(0, np.int64)
-        owner, ids = np.concatenate([none, *owner[::-1]]), np.concatenate([none.astype(np.int32), *chosen[::-1]])
-        return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(cells)), np.minimum(chance, 0)
+            place = self.level[left] + rank
+            u = (_mix(seeds + np.uint64((len(steps) + 1) * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
+            shorter = np.bitwise_count((self.below[place] <= u[:, None]).view(np.uint64))
+            length = np.minimum(1 + shorter.sum(axis=1, dtype=np.int64), left)
+            steps.append((walk, self.ids[place, length - 1]))
+            counts[walk] += 1
+            left = left - length
+            on = np.flatnonzero(left)
+            walk, rank, left, seeds = walk[on], rank[on], left[on], seeds[on]
+        ends = np.cumsum(counts)
+        ids = np.empty(counts.sum(), np.int32)
+        for step, (walk, chosen) in enumerate(steps):
+            ids[ends[walk] - 1 - step] = chosen
+        chance = np.add.reduceat(self.pieces.weights(ids), ends - counts) if len(cells) else np.zeros(0)
+        return ids, counts, np.minimum(chance - self.total[cells], 0)
+
+    def draw_one(self, cell: int, rng: np.random.Generator) -> list[int]:
+        """A random way through one cell."""
+        left, rank, ids = int(self.size[cell]), self.rank[cell], []
+        while left:
+            place = self.level[left] + rank
+            length = min(1 + int(self.below[place].searchsorted(np.float32(rng.random()), side="right")), left)
+            ids.append(int(self.ids[place, length - 1]))
+            left -= length
+        return ids[::-1]
+
+    def chance(self, cell: int, ids: list[int]) -> float:
+        return min(float(self.pieces.weights(np.array(ids)).sum() - self.total[cell]), 0.0)
 
 
 def _top(draws: list[tuple], cells: np.ndarray, lattices: Lattices, k: int, rng: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
@@ -183,7 +234,7 @@ def _top(draws: list[tuple], cells: np.ndarray, lattices: Lattices, k: int, rng:
         taken = [*banned, way[ends[at] : ends[at + 1]].tolist()] if len(cells) else []
         rest = np.log(np.maximum(-np.expm1(log), 0), where=log < -RARE, out=np.full(len(log), -np.inf))
         if len(cells) and banned:
-            gone = sum(np.exp(_chance(lattices, cells[at], b)) for b in taken)
+            gone = sum(np.exp(lattices.chance(cells[at], b)) for b in taken)
             rest[at] = np.log(1 - gone) if gone < 1 - RARE else -np.inf
         mass = np.cumsum(log) - log + rest
         mass[:at] = -np.inf
@@ -201,13 +252,13 @@ def _top(draws: list[tuple], cells: np.ndarray, lattices: Lattices, k: int, rng:
     return [(way, log, float(-np.expm1(-np.exp(min(log - bound, 50.0))))) for way, log, _ in found]
 
 
-def _chance(lattices: Lattices, cell: int, ids: list[int]) -> float:
-    return float(lattices.weights(np.array(ids)).sum() - lattices.total[lattices.place[cell] + lattices.end[cell] - lattices.start[cell]])
-
-
 def _other(lattices: Lattices, cell: int, banned: list[list[int]], rng: np.random.Generator) -> tuple[np.ndarray, float]:
     """A random way through a cell that is none of ``banned``."""
-    tries = 4
+    for _ in range(8):
+        ids = lattices.draw_one(cell, rng)
+        if ids not in banned:
+            return np.array(ids, np.int32), lattices.chance(cell, ids)
+    tries = 64
     while True:
         ids, counts, chance = lattices.draw(np.full(tries, cell), rng.integers(0, 2**63, tries).astype(np.uint64))
         at = 0
@@ -270,7 +321,7 @@ def sample_pieces(documents: DataFrame, model_file: str, *, key: str = "doc_id",
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(name)
-        for batch in _chunks(batches, text, 2 << 20):
+        for batch in _chunks(batches, text, 4 << 20):
             found = sample(batch.column(text).to_pylist(), batch.column("_seed").to_numpy(), pieces, k)
             rows = pa.array([i for i, ways in enumerate(found) for _ in ways], pa.int64())
             ways = [w for ways in found for w in ways]
