@@ -31,6 +31,7 @@ from ranklane.session import ship_package
 SPACE = 0x2581
 LITERAL = 1 << 24  # marks a U+2581 of the text itself, which is no space
 RARE = 1e-5  # sets of ways that are less likely than this within a cell are not opened
+AT_ONCE = 1 << 13  # draws made together, few enough for the processor's cache
 CELL = 64  # longer words are cut here; no piece crosses a cut
 
 
@@ -179,13 +180,17 @@ class Lattices:
 
     def draw(self, cells: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A random way through each of ``cells``: all pieces in order, their number, and the way's log-probability."""
+        parts = [self._draw(cells[i : i + AT_ONCE], seeds[i : i + AT_ONCE]) for i in range(0, max(len(cells), 1), AT_ONCE)]
+        return tuple(np.concatenate(column) for column in zip(*parts))
+
+    def _draw(self, cells: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rank, left, counts, steps = self.rank[cells], self.size[cells], np.zeros(len(cells), np.int64), []
         walk = np.arange(len(cells))
         while len(walk):
             place = self.level[left] + rank
             u = (_mix(seeds + np.uint64((len(steps) + 1) * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
             shorter = np.bitwise_count((self.below[place] <= u[:, None]).view(np.uint64))
-            length = np.minimum(1 + shorter.sum(axis=1, dtype=np.int64), left)
+            length = np.minimum(1 + sum(column.astype(np.int64) for column in shorter.T), left)
             steps.append((walk, self.ids[place, length - 1]))
             counts[walk] += 1
             left = left - length
@@ -232,12 +237,13 @@ def _top(draws: list[tuple], cells: np.ndarray, lattices: Lattices, k: int, rng:
             ends, log = np.concatenate(([0], np.cumsum(sizes))), np.concatenate((before_log[:at], [logp], chance[at + 1 :]))
         found.append((way, float(log.sum()), bound))
         taken = [*banned, way[ends[at] : ends[at + 1]].tolist()] if len(cells) else []
-        rest = np.log(np.maximum(-np.expm1(log), 0), where=log < -RARE, out=np.full(len(log), -np.inf))
+        later = at + np.flatnonzero(log[at:] < -RARE)
+        rest = np.full(len(log), -np.inf)
+        rest[later] = np.log(-np.expm1(log[later]))
         if len(cells) and banned:
             gone = sum(np.exp(lattices.chance(cells[at], b)) for b in taken)
             rest[at] = np.log(1 - gone) if gone < 1 - RARE else -np.inf
         mass = np.cumsum(log) - log + rest
-        mass[:at] = -np.inf
         with np.errstate(over="ignore"):
             limits = -np.log(np.exp(-bound) + np.exp(-(mass + rng.gumbel(size=len(mass)))))
         sets.append((limits, (way, ends, log), at, taken))
