@@ -1,12 +1,13 @@
 """Online state maintained from an event stream.
 
-The stream is de-duplicated on ``(event_id, ts)`` by Spark's stateful
-``dropDuplicates`` under an event-time watermark (the allowed lateness).
-Each micro-batch then writes partial aggregates of every state table into
-its own ``batch_id`` folder; partials merge commutatively (sums, minima,
-maxima, bounded top-n lists), so the merged state is the same however the
-stream is cut into batches and in whatever order events arrive. A replayed
-batch overwrites its own folder, so a restart from the checkpoint never
+Each micro-batch drops the events whose ``(event_id, ts)`` an earlier batch
+has seen, however late they come: keys are stored by event day, and only the
+days that a batch touches are read. It then writes partial aggregates of the
+wanted state tables into its own ``batch_id`` folder; partials merge
+commutatively (sums, minima, maxima, bounded top-n lists), so the merged
+state is the same however the stream is cut into batches and in whatever
+order events arrive. A replayed batch looks only at keys of batches before it
+and overwrites its own folders, so a restart from the checkpoint never
 counts a batch twice. The state at a run time is read by the same reducers
 as the batch form.
 """
@@ -15,26 +16,36 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ranklane.config import PAIR_TTL_HOURS, RECENT_ITEMS, USER_IDLE_DAYS
-from ranklane.functions.columns import MICROS_PER_HOUR
+from ranklane.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR
 from ranklane.operators import state as st
 from ranklane.operators.events import EVENT_KEY
 
 DEFAULT_LATENESS = "30 days"
 
-PARTIALS: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame]]] = {
-    "user_days": (st.user_day_partials, st.merge_user_days),
-    "category_days": (st.category_day_partials, st.merge_category_days),
-    "recent_days": (lambda ev: st.recent_day_partials(ev, RECENT_ITEMS), lambda p: st.merge_recent_days(p, RECENT_ITEMS)),
-    "pairs": (lambda ev: st.pair_partials(ev, int(PAIR_TTL_HOURS * MICROS_PER_HOUR)), st.merge_pairs),
-    "items": (st.item_partials, st.merge_items),
-    "popularity": (st.popularity_partials, st.merge_popularity),
-}
+Step = Callable[[DataFrame], DataFrame]
+
+
+def partial_tables(recent: int = RECENT_ITEMS) -> dict[str, tuple[Step, Step]]:
+    """How each partial table is built from events, and how its parts merge.
+    ``recent`` is the number of clicks kept for a user."""
+    return {
+        "user_days": (st.user_day_partials, st.merge_user_days),
+        "category_days": (st.category_day_partials, st.merge_category_days),
+        "recent_days": (lambda ev: st.recent_day_partials(ev, recent), lambda p: st.merge_recent_days(p, recent)),
+        "pairs": (lambda ev: st.pair_partials(ev, int(PAIR_TTL_HOURS * MICROS_PER_HOUR)), st.merge_pairs),
+        "items": (st.item_partials, st.merge_items),
+        "popularity": (st.popularity_partials, st.merge_popularity),
+    }
+
+
+PARTIALS = partial_tables()
 
 EVENT_COLUMNS = ["event_id", "ts", "event_type", "user_id", "item_id", "category", "price_tier", "value"]
 
@@ -45,14 +56,29 @@ def deduplicated(events: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFra
     return events.select(*EVENT_COLUMNS).withWatermark("ts", lateness).dropDuplicates(EVENT_KEY)
 
 
-def write_partials(batch: DataFrame, batch_id: int, out: str, tables: Sequence[str]) -> None:
-    batch = batch.persist()
+SEEN = "event_id string, ts timestamp, batch_id long, day long"
+
+
+def unseen(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The distinct events of a batch that no earlier batch holds, with their ``day``."""
+    day = F.coalesce(F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_DAY)).cast("long"), F.lit(0))
+    events = batch.select(*EVENT_COLUMNS, day.alias("day")).dropDuplicates(EVENT_KEY)
+    days = [r["day"] for r in batch.select(day.alias("day")).distinct().collect()]
+    before = batch.sparkSession.read.schema(SEEN).parquet(seen).where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
+    same = [events["day"] == before["day"], *[events[k].eqNullSafe(before[k]) for k in EVENT_KEY]]
+    return events.join(before, same, "left_anti")
+
+
+def write_partials(batch: DataFrame, batch_id: int, out: str, tables: Sequence[str], recent: int = RECENT_ITEMS) -> None:
+    events = unseen(batch, batch_id, f"{out}/seen").persist()
     try:
+        keys = events.select(*EVENT_KEY, "day")
+        keys.write.mode("overwrite").partitionBy("day").parquet(f"{out}/seen/batch_id={batch_id}")
         for name in tables:
-            build, _ = PARTIALS[name]
-            build(batch).write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+            build, _ = partial_tables(recent)[name]
+            build(events).write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
     finally:
-        batch.unpersist()
+        events.unpersist()
 
 
 def start_state_stream(
@@ -60,13 +86,16 @@ def start_state_stream(
     out: str,
     checkpoint: str,
     tables: Sequence[str] = tuple(PARTIALS),
-    lateness: str = DEFAULT_LATENESS,
+    recent: int = RECENT_ITEMS,
     trigger_available_now: bool = True,
 ) -> StreamingQuery:
-    """Start maintaining the partial state tables under ``out``."""
+    """Start maintaining the partial state ``tables`` under ``out``."""
+    spark = events.sparkSession
+    none = spark.createDataFrame([], "event_id string, ts timestamp, day long")
+    none.write.mode("overwrite").partitionBy("day").parquet(f"{out}/seen/batch_id=-1")
     writer = (
-        deduplicated(events, lateness)
-        .writeStream.foreachBatch(lambda df, bid: write_partials(df, bid, out, tables))
+        events.select(*EVENT_COLUMNS)
+        .writeStream.foreachBatch(lambda df, bid: write_partials(df, bid, out, tables, recent))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
@@ -85,23 +114,48 @@ class OnlineState:
     popularity: DataFrame
 
 
-def _merged(spark: SparkSession, out: str, name: str) -> DataFrame:
-    _, merge = PARTIALS[name]
-    return merge(spark.read.parquet(f"{out}/{name}").drop("batch_id"))
+class StoredState:
+    """The state tables at ``as_of`` from the partials under ``out``. Each needs
+    only its own partial tables; those of users also need ``user_days``."""
 
+    def __init__(self, spark: SparkSession, out: str, as_of, idle_days: int = USER_IDLE_DAYS, recent: int = RECENT_ITEMS):
+        self.spark, self.out, self.as_of, self.idle_days, self.recent = spark, out, as_of, idle_days, recent
 
-def read_state(spark: SparkSession, out: str, as_of, idle_days: int = USER_IDLE_DAYS) -> OnlineState:
-    """The state tables at ``as_of`` from the partials under ``out``."""
-    days = _merged(spark, out, "user_days")
-    resets = st.resets_from_days(days, as_of, idle_days)
-    return OnlineState(
-        user_state=st.user_state_from_days(days, as_of, idle_days),
-        category_state=st.category_state_from_days(_merged(spark, out, "category_days"), resets),
-        recent_items=st.recent_from_days(_merged(spark, out, "recent_days"), resets, RECENT_ITEMS),
-        fatigue=st.fatigue_from_pairs(_merged(spark, out, "pairs"), as_of),
-        item_state=st.item_state_from_partials(_merged(spark, out, "items")),
-        popularity=st.popularity_from_partials(_merged(spark, out, "popularity")),
-    )
+    def _merged(self, name: str) -> DataFrame:
+        _, merge = partial_tables(self.recent)[name]
+        return merge(self.spark.read.parquet(f"{self.out}/{name}").drop("batch_id"))
+
+    @cached_property
+    def _resets(self) -> DataFrame:
+        return st.resets_from_days(self._merged("user_days"), self.as_of, self.idle_days)
+
+    @cached_property
+    def user_state(self) -> DataFrame:
+        return st.user_state_from_days(self._merged("user_days"), self.as_of, self.idle_days)
+
+    @cached_property
+    def category_state(self) -> DataFrame:
+        return st.category_state_from_days(self._merged("category_days"), self._resets)
+
+    @cached_property
+    def recent_items(self) -> DataFrame:
+        return st.recent_from_days(self._merged("recent_days"), self._resets, self.recent)
+
+    @cached_property
+    def fatigue(self) -> DataFrame:
+        return st.fatigue_from_pairs(self._merged("pairs"), self.as_of)
+
+    @cached_property
+    def item_state(self) -> DataFrame:
+        return st.item_state_from_partials(self._merged("items"))
+
+    @cached_property
+    def popularity(self) -> DataFrame:
+        return st.popularity_from_partials(self._merged("popularity"))
+
+
+def read_state(spark: SparkSession, out: str, as_of, idle_days: int = USER_IDLE_DAYS, recent: int = RECENT_ITEMS) -> StoredState:
+    return StoredState(spark, out, as_of, idle_days, recent)
 
 
 def windowed_popularity_stream(

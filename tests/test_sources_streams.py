@@ -1,5 +1,5 @@
 import json
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
 import pytest
@@ -133,6 +133,25 @@ def test_state_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     assert _rows(s.popularity) == _rows(st.item_popularity(events))
 
 
+def test_state_stream_keeps_late_events_and_ignores_replays(spark, tmp_path):
+    # Made-up clicks; the last batch is 40 days late and repeats the first click.
+    now = datetime(2025, 3, 30, 12, tzinfo=UTC)
+    click = lambda key, ts: (key, ts, "click", "u_1", f"i_{key}", "drama", 1, None)
+    batches = [[click("a", now)], [click("b", now - timedelta(hours=1))], [click("c", now - timedelta(days=40)), click("a", now), click(None, None)]]
+    schema = "event_id string, ts timestamp, event_type string, user_id string, item_id string, category string, price_tier int, value decimal(10,2)"
+    live, out = str(tmp_path / "live"), str(tmp_path / "state")
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(live)
+        source = spark.readStream.schema(schema).parquet(live)
+        ss.start_state_stream(source, out, str(tmp_path / "checkpoint"), ["popularity", "user_days", "recent_days"], recent=1).awaitTermination()
+    expected = [("i_None", "1"), ("i_a", "1"), ("i_b", "1"), ("i_c", "1")]
+    assert _rows(ss.read_state(spark, out, DEFAULT_AS_OF).popularity) == expected
+    ss.write_partials(spark.createDataFrame(batches[2], schema), 2, out, ["popularity"])
+    state = ss.read_state(spark, out, DEFAULT_AS_OF, recent=1)
+    assert _rows(state.popularity) == expected
+    assert [r["items"] for r in state.recent_items.collect()] == [["i_a"]]
+
+
 def test_ingest_stream_survives_restart(spark, sf001, tmp_path):
     raw = tables.wire_messages(spark, sf001)
     staged = str(tmp_path / "wire")
