@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ranklane.llm.common import stored
 from ranklane.llm.components import connected_components
@@ -50,10 +51,10 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[p
 
 
 def fingerprints(documents: DataFrame, shingle: int = 4, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc`` and ``print``, the fingerprint as a signed 64-bit number."""
+    """``doc``, the key as it is, and ``print``, the fingerprint as a signed 64-bit number."""
     ship_package(documents.sparkSession)
-    rows = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(lambda b: _fingerprints(b, shingle), "doc long, print long")
+    rows = documents.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))
+    return rows.mapInArrow(lambda b: _fingerprints(b, shingle), T.StructType([rows.schema["doc"], T.StructField("print", T.LongType())]))
 
 
 def block_choices(count: int, radius: int, file_size: int) -> list[int]:
