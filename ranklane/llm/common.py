@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ranklane.session import fresh_dir
@@ -30,6 +30,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def distinct_sample(rows: DataFrame, label: str, most: int) -> DataFrame:
+    """``label`` and ``text`` of up to ``most`` distinct texts of each label, those
+    with the smallest hashes. Repeated texts count once, so many copies of one
+    cannot fill the sample. Only hashes are compared over all rows."""
+    hashed = rows.select(label, "text", F.xxhash64("text").alias("hash"))
+    pick = Window.partitionBy(label).orderBy("hash")
+    picked = hashed.select(label, "hash").distinct().withColumn("n", F.row_number().over(pick)).where(F.col("n") <= most).drop("n")
+    return hashed.join(F.broadcast(picked), [label, "hash"], "left_semi").select(label, "text").distinct()
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only."""
     return F.translate(text, UPPER, LOWER)

@@ -14,12 +14,12 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ranklane.llm.blocks import encode, texts_of
-from ranklane.llm.common import stored
+from ranklane.llm.common import distinct_sample, stored
 from ranklane.session import ship_package
 
 ORDER = 4
@@ -152,10 +152,9 @@ def _chunks(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 8 <<
 
 def learn_languages(labelled: DataFrame, *, text: str = "text", lang: str = "lang", texts_per_language: int = 1000, share: float = 0.999, margin: float = 2.0) -> LanguageModels | None:
     """Models of all languages in ``labelled``, from up to ``texts_per_language``
-    whole texts of each, picked by a hash of the text. None if there are no letters to learn from."""
+    distinct whole texts of each, picked by a hash of the text. None if there are no letters to learn from."""
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null")
-    pick = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = stored(rows.withColumn("n", F.row_number().over(pick)).where(F.col("n") <= texts_per_language).drop("n"), "language_sample")
+    sample = stored(distinct_sample(rows, "lang", texts_per_language), "language_sample")
     words = sample.select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).groupBy("lang", "word").count().toArrow()
     by_language = {}
     for name in sorted(set(words["lang"].to_pylist())):

@@ -17,12 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ranklane.llm.blocks import texts_of
-from ranklane.llm.common import stored
+from ranklane.llm.common import distinct_sample
 from ranklane.session import ship_package
 
 WINDOW = 8
@@ -123,11 +123,10 @@ def _fit(parts: np.ndarray, label: np.ndarray, penalty: float = 0.1) -> np.ndarr
 
 
 def learn_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "toxic", texts_per_label: int = 1500) -> CompressionModel | None:
-    """A model from up to ``texts_per_label`` whole texts of either label, picked
+    """A model from up to ``texts_per_label`` distinct whole texts of either label, picked
     by a hash of the text. None unless both labels occur."""
     rows = labelled.select(F.col(text).alias("text"), (F.col(label) == 1).alias("toxic")).where("text is not null and toxic is not null")
-    pick = Window.partitionBy("toxic").orderBy(F.xxhash64("text"))
-    sample = rows.withColumn("n", F.row_number().over(pick)).where(F.col("n") <= texts_per_label).select("text", "toxic").toArrow()
+    sample = distinct_sample(rows, "toxic", texts_per_label).orderBy(F.xxhash64("text"), "toxic").toArrow()
     side = lambda toxic: texts_of(sample.filter(pc.equal(sample["toxic"], toxic)))
     return CompressionModel(side(True), side(False)) if side(True) and side(False) else None
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from unittest import mock
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -31,6 +32,18 @@ def test_languages_of_held_out_texts(spark):
     assert language.identify(df.limit(0), models).count() == 0
 
 
+def test_copies_of_one_text_do_not_fill_the_sample(spark):
+    """The texts are made up; the one with the smallest hash has many copies."""
+    rows = spark.range(40).select(F.concat(F.lit("ka lo mi "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("text"), F.lit("aa").alias("lang"))
+    first = rows.orderBy(F.xxhash64("text")).first().text
+    rows = rows.unionByName(spark.range(500).select(F.lit(first).alias("text"), F.lit("aa").alias("lang")))
+    models = language.learn_languages(rows, texts_per_language=20)
+    assert len(models.known) > len(language.learn_languages(rows.where(F.col("text") == first)).known)
+    toxic = rows.select("text", F.lit(1).alias("toxic")).unionByName(rows.select("text", F.lit(0).alias("toxic")))
+    with mock.patch.object(toxicity, "CompressionModel", lambda *sides: sides):
+        assert [len(set(side)) for side in toxicity.learn_toxicity(toxic, texts_per_label=20)] == [20, 20]
+
+
 def test_character_chances_add_up_to_one():
     words = [b"abab", b"abc", b"ba", b"cab"]
     grams = language.Grams(words)
