@@ -40,13 +40,15 @@ def _pieces(text: bytes) -> set[bytes]:
     return {w[:n] for w in padded for n in range(5, min(len(w), 12) + 1)}
 
 
-def typical_pieces(toxic: list[bytes], ordinary: list[bytes], size: int, share: float = 0.03, lift: float = 12.0) -> bytes:
+def typical_pieces(toxic: list[bytes], ordinary: list[bytes], size: int, texts: int = 25, lift: float = 12.0) -> bytes:
     """The word beginnings that most set toxic texts apart, up to ``size`` bytes, the best last.
-    Each is in at least ``share`` of them, ``lift`` times as often as in ordinary texts."""
-    texts = [_pieces(t) for t in toxic]
-    count = Counter(p for pieces in texts for p in pieces)
-    where = {p: set() for p, n in count.items() if n >= max(2, share * len(toxic))}
-    for i, pieces in enumerate(texts):
+    Each is in at least ``texts`` of them, ``lift`` times as often as in ordinary texts.
+    The floor is a number, not a share, so that a rare language can add its own; of few
+    toxic texts, 3% are enough."""
+    found = [_pieces(t) for t in toxic]
+    count = Counter(p for pieces in found for p in pieces)
+    where = {p: set() for p, n in count.items() if n >= max(2, min(texts, 0.03 * len(toxic)))}
+    for i, pieces in enumerate(found):
         for p in pieces & where.keys():
             where[p].add(i)
     common = Counter(p for t in ordinary for p in _pieces(t) & where.keys())
@@ -69,7 +71,7 @@ def _akin(a: bytes, b: bytes) -> bool:
 class CompressionModel:
     """A pair of dictionaries and the weights that turn compressed lengths into a probability."""
 
-    def __init__(self, toxic: list[bytes], ordinary: list[bytes], toxic_bytes: int = 600, ordinary_bytes: int = 16 << 10):
+    def __init__(self, toxic: list[bytes], ordinary: list[bytes], toxic_bytes: int = 4 << 10, ordinary_bytes: int = 16 << 10):
         windows = [w for t in ordinary for w in self.windows(t)]
         try:
             shared = zstandard.train_dictionary(ordinary_bytes, windows).as_bytes()

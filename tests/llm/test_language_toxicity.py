@@ -54,6 +54,15 @@ def test_character_chances_add_up_to_one():
     assert math.isclose(seen + unseen, 1)
 
 
+def test_rare_languages_add_to_the_toxic_dictionary():
+    """The marked words are made up and stand for insults; 2% of the toxic texts are in the second language."""
+    rng = random.Random(12)
+    texts = lambda lang, n, *mark: [" ".join([text(rng, lang, 20), *mark]).encode() for _ in range(n)]
+    toxic = texts("aa", 1470, "blergh") + texts("bb", 30, "snarfik")
+    found = toxicity.typical_pieces(toxic, texts("aa", 1000) + texts("bb", 500), 600)
+    assert b"blergh" in found and b"snarfik" in found
+
+
 def test_toxicity_of_held_out_texts(spark):
     """The marked words are made up and stand for insults."""
     rng = random.Random(11)
