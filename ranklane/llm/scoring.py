@@ -1,25 +1,26 @@
 """Language-model scores by a hierarchical Pitman-Yor model of words.
 
-Each context has a restaurant whose customers are the words seen in it. The
-restaurants share one parent, whose customers are their tables, and the parent's
-own parent deals all words alike. A context is the ending of the word before
-(or the start of the text), hashed to a fixed number of classes.
+Every distinct word has a restaurant of its own, whose customers are the words
+seen after it; the first word of a text follows an end. The restaurants share one
+parent, whose customers are their tables, and the parent's own parent deals all
+words alike.
 
 Seating is sampled by Gibbs sweeps: every word's customers in every restaurant
 leave and are seated again by the Chinese-restaurant rule, given how the
-restaurants looked after the sweep before. Words are dealt to buckets, so a sweep
-is one pass over them in parallel, and only the restaurants' totals, whose number
-is fixed, pass through the driver. Predictive probabilities are averaged over the
-last sweeps.
+restaurants looked after the sweep before. Pairs of neighbouring words are dealt to
+cells by both words, so the followers of a common word are spread over many. After
+a sweep the cells send their counts for each word to the word's bucket, which adds
+them up, seats the parent's customers and answers. Nothing passes through the
+driver. Predictive probabilities are averaged over the last sweeps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,92 +32,123 @@ END = b"\n"
 STRENGTH = 1.0
 
 
+def _planes(counts: np.ndarray) -> bytes:
+    """64-bit counts with all their first bytes first, and so on, since most are small and then compress well."""
+    return np.ascontiguousarray(counts.astype("<i8")).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _counts(planes: bytes, rows: int) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").reshape(rows, -1)
+
+
+def _steps(keys: np.ndarray) -> bytes:
+    """Sorted hashes by how far each is from the one before."""
+    return _planes(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _keys(steps: bytes) -> np.ndarray:
+    return np.cumsum(_counts(steps, 1)[0].view(np.uint64), dtype=np.uint64)
+
+
 class Tokens:
-    """A block's tokens in order (each text's words, then one end), and its distinct (word, context) pairs sorted by the word's hash."""
+    """A block's tokens in order (each text's words, then one end), and its distinct pairs of a word and the one before, sorted by cell."""
 
-    def __init__(self, rows: pa.Table, text: str, contexts: int):
+    def __init__(self, rows: pa.Table, text: str, buckets: int):
         codes, sizes, words = B.encode([(t or b"").lower() for t in B.texts_of(rows, text)])
         words.append(END)
         self.sizes = sizes + 1
         self.doc = np.repeat(np.arange(len(sizes)), self.sizes)
-        tokens = np.insert(codes, np.cumsum(sizes), len(words) - 1)
+        tokens = np.insert(codes, np.cumsum(sizes), len(words) - 1).astype(np.int64)
         hashes = B.hash_words(words)
         order = np.argsort(hashes)
         rank = np.empty(len(words), np.int64)
         rank[order] = np.arange(len(words))
-        self.hashes = hashes[order]
-        ending = np.fromiter((1 + xxhash.xxh32_intdigest(w[-2:]) % (contexts - 1) for w in words), np.int64, len(words))
-        context = np.concatenate(([0], ending[tokens[:-1]])) if len(tokens) else np.zeros(0, np.int64)
-        context[np.cumsum(self.sizes) - self.sizes] = 0
-        self.word = rank[tokens]
-        self.pairs, self.pair = np.unique(self.word * contexts + context, return_inverse=True)
-        self.pair_word, self.pair_context = self.pairs // contexts, (self.pairs % contexts).astype(np.uint8)
-
-
-def ask_words(row: dict, text: str, learn: str, contexts: int, buckets: int) -> Iterator[tuple[int, bytes]]:
-    """For each word its hash and number of contexts; for each pair its context and how often it occurs in texts to learn from."""
+        hashes, tokens, end = hashes[order], rank[tokens], rank[-1]
+        before = np.concatenate(([end], tokens[:-1]))
+        pairs, pair = np.unique(before * len(words) + tokens, return_inverse=True)
+        context, word = hashes[pairs // len(words)], hashes[pairs % len(words)]
+        side = 2 * isqrt(buckets)  # small cells, to hold few at a time in memory
+        cell = (B.bucket_of(context, side) * np.uint64(side) + B.bucket_of(word, side)).astype(np.int64)
+        order = np.argsort(cell, kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        self.context, self.word, self.pair = context[order], word[order], rank[pair]
+        self.edges = np.concatenate(([0], np.cumsum(np.bincount(cell, minlength=side * side))))
+
+
+def ask_pairs(row: dict, text: str, learn: str, buckets: int) -> Iterator[tuple[int, bytes]]:
+    """For each pair the hashes of both words and how often it occurs in texts to learn from."""
     rows = B.rows_of(row["rows"])
-    tokens = Tokens(rows, text, contexts)
+    tokens = Tokens(rows, text, buckets)
     learned = rows.column(learn).fill_null(False).to_numpy()[tokens.doc]
-    seen = np.bincount(tokens.pair, learned, len(tokens.pairs)).astype(np.uint32)
-    width = np.bincount(tokens.pair_word, minlength=len(tokens.hashes)).astype(np.uint8)
-    edge = np.concatenate(([0], np.cumsum(width, dtype=np.int64)))
-    for bucket, part in enumerate(B.deal(tokens.hashes, buckets)):
-        if part.stop > part.start:
-            pairs = slice(edge[part.start], edge[part.stop])
-            yield bucket, b"".join(x.tobytes() for x in (np.uint32(part.stop - part.start), tokens.hashes[part], width[part], tokens.pair_context[pairs], seen[pairs]))
-
-
-def _read(sent: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    words = int(np.frombuffer(sent, np.uint32, 1)[0])
-    pairs = (len(sent) - 4 - 9 * words) // 5
-    at = 4 + 8 * words
-    return (np.frombuffer(sent, np.uint64, words, 4), np.frombuffer(sent, np.uint8, words, at),
-            np.frombuffer(sent, np.uint8, pairs, at + words), np.frombuffer(sent, np.uint32, pairs, at + words + pairs))
-
-
-def restaurants(sent: list[bytes], contexts: int) -> dict[str, np.ndarray]:
-    """All pairs of a bucket's words and contexts with their customers."""
-    parts = [_read(s) for s in sent]
-    words = np.unique(np.concatenate([p[0] for p in parts]))
-    keys = np.concatenate([np.repeat(np.searchsorted(words, w), n) * contexts + c for w, n, c, _ in parts])
-    pairs, group = np.unique(keys, return_inverse=True)
-    customers = np.bincount(group, np.concatenate([p[3] for p in parts]), len(pairs))
-    return {"words": words, "pairs": pairs, "customers": customers.astype(np.int64)}
-
-
-def totals(base: dict, tables: np.ndarray, parent_tables: np.ndarray, contexts: int) -> np.ndarray:
-    """Sums that add up over buckets: customers and tables by context, then distinct words, tables of the parent, and how many pairs and words have one or two customers."""
-    context = base["pairs"] % contexts
-    count = np.bincount(base["pairs"] // contexts, tables, len(base["words"]))
-    ones = [(base["customers"] == 1).sum(), (base["customers"] == 2).sum(), (count == 1).sum(), (count == 2).sum()]
-    return np.concatenate([np.bincount(context, base["customers"], contexts), np.bincount(context, tables, contexts), [(count > 0).sum(), parent_tables.sum()], ones]).astype(float)
+    seen = np.bincount(tokens.pair, learned, len(tokens.word)).astype(np.uint32)
+    for cell, (a, b) in enumerate(zip(tokens.edges[:-1], tokens.edges[1:])):
+        if b > a:
+            yield cell, _steps(tokens.context[a:b]) + tokens.word[a:b].tobytes() + seen[a:b].tobytes()
+
+
+def open_cell(sent: list[bytes]) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
+    """A cell's distinct words, its pairs as places in them with their customers, and where each block's pairs are among these."""
+    sizes = [len(s) // 20 for s in sent]
+    context = np.concatenate([_keys(s[: 8 * n]) for s, n in zip(sent, sizes)])
+    word, seen = (np.concatenate([np.frombuffer(s, t, n, at * n) for s, n in zip(sent, sizes)]) for t, at in ((np.uint64, 8), (np.uint32, 16)))
+    words, ends = np.unique(np.concatenate((context, word)), return_inverse=True)
+    context, word = ends.reshape(2, -1)
+    pairs, pair = np.unique(context * len(words) + word, return_inverse=True)
+    base = {"words": words, "ends": np.concatenate(np.divmod(pairs, len(words))), "customers": np.bincount(pair, seen, len(pairs)).astype(np.int64)}
+    return base, np.split(pair, np.cumsum(sizes)[:-1])
+
+
+def tell_words(base: dict, tables: np.ndarray, parent: tuple[float, float], seed: list[int], buckets: int) -> Iterator[tuple[int, bytes]]:
+    """For each word of a cell its customers and tables, as a restaurant and then as a guest. Before them stand
+    how many pairs have one and two customers (told to one bucket only), how the parent seats, and a seed."""
+    context, word = base["ends"].reshape(2, -1)
+    counts = np.stack([np.bincount(at, x, len(base["words"])) for at in (context, word) for x in (base["customers"], tables)])
+    ones = [(base["customers"] == 1).sum(), (base["customers"] == 2).sum()]
+    for bucket, part in enumerate(B.deal(base["words"], buckets)):
+        head = np.array([*(ones if bucket == 0 else (0, 0)), *parent, *seed, bucket], float)
+        yield bucket, head.tobytes() + _steps(base["words"][part]) + _planes(counts[:, part])
+
+
+def add_up(sent: list[bytes]) -> list[bytes]:
+    """For each cell that asked: this bucket's sums over all its words, then for each word asked for its
+    counts over all cells and its tables at the parent."""
+    heads = np.array([np.frombuffer(s, float, 7) for s in sent])
+    sizes = [(len(s) - 56) // 40 for s in sent]
+    words, at = np.unique(np.concatenate([_keys(s[56 : 56 + 8 * n]) for s, n in zip(sent, sizes)]), return_inverse=True)
+    told = np.concatenate([_counts(s[56 + 8 * n :], 4) for s, n in zip(sent, sizes)], axis=1)
+    counts = np.stack([np.bincount(at, x, len(words)) for x in told]).astype(np.int64)
+    new, discount, *seed = heads[0, 2:]
+    guests = counts[3]
+    parent = seat(guests, np.full(len(words), new), discount, np.random.default_rng([int(x) for x in seed]))
+    total = np.array([*heads[:, :2].sum(axis=0), (guests > 0).sum(), parent.sum(), (guests == 1).sum(), (guests == 2).sum(), guests.sum(), counts[2].sum()], float).tobytes()
+    counts = np.vstack([counts, parent])
+    return [total + _planes(counts[:, i]) for i in np.split(at, np.cumsum(sizes)[:-1])]
 
 
 class Restaurants:
-    """A bucket's restaurants under given totals over all buckets."""
+    """A cell's pairs under what the words' buckets answered."""
 
-    def __init__(self, base: dict, tables: np.ndarray, parent_tables: np.ndarray, total: np.ndarray, contexts: int):
-        self.base, self.tables, self.parent_tables = base, tables, parent_tables
-        self.context, self.word = base["pairs"] % contexts, base["pairs"] // contexts
-        self.all_customers, self.all_tables = total[:contexts], total[contexts : 2 * contexts]
-        self.distinct, all_parent_tables, one, two, parent_one, parent_two = total[2 * contexts :]
+    def __init__(self, base: dict, answers: list[bytes]):
+        one, two, self.distinct, parent_tables, parent_one, parent_two, self.all_tables, self.learned = np.sum([np.frombuffer(a, float, 8) for a in answers], axis=0)
+        customers, tables, self.count, guests, seated = np.concatenate([_counts(a[64:], 5) for a in answers], axis=1)
+        context, word = base["ends"].reshape(2, -1)
+        self.customers = base["customers"]
         # the usual estimate of a discount from how many words are seen once and twice
         self.discount = np.clip(one / max(1.0, one + 2 * two), 0.05, 0.95)
-        parent_discount = np.clip(parent_one / max(1.0, parent_one + 2 * parent_two), 0.05, 0.95)
-        self.parent_discount, self.parent_new = parent_discount, (STRENGTH + parent_discount * all_parent_tables) / (self.distinct + 1)
-        customers = np.bincount(self.word, tables, len(base["words"]))
-        self.parent = (customers - parent_discount * parent_tables + self.parent_new) / (STRENGTH + self.all_tables.sum())
-        self.new = (STRENGTH + self.discount * self.all_tables)[self.context] * self.parent[self.word]
+        self.parent_discount = np.clip(parent_one / max(1.0, parent_one + 2 * parent_two), 0.05, 0.95)
+        self.parent_new = (STRENGTH + self.parent_discount * parent_tables) / (self.distinct + 1)
+        parent = (guests - self.parent_discount * seated + self.parent_new) / (STRENGTH + self.all_tables)
+        self.count = self.count[word]
+        self.new = (STRENGTH + self.discount * tables)[context] * parent[word]
+        self.all_customers = customers[context]
 
-    def probabilities(self) -> np.ndarray:
-        """Of each pair: how likely the word follows in the context."""
-        return (self.base["customers"] - self.discount * self.tables + self.new) / (STRENGTH + self.all_customers)[self.context]
+    def sweep(self, seed: list[int]) -> np.ndarray:
+        return seat(self.customers, self.new, self.discount, np.random.default_rng(seed))
 
-    def sweep(self, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        tables = seat(self.base["customers"], self.new, self.discount, rng)
-        customers = np.bincount(self.word, tables, len(self.base["words"])).astype(np.int64)
-        return tables, seat(customers, np.full(len(customers), self.parent_new), self.parent_discount, rng)
+    def probabilities(self, tables: np.ndarray) -> np.ndarray:
+        """Of each pair: how likely the second word follows the first, given the tables that the answers count."""
+        return (self.customers - self.discount * tables + self.new) / (STRENGTH + self.all_customers)
 
 
 def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -134,68 +166,72 @@ def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random
     return tables
 
 
-_BASE = "bucket int, words binary, pairs binary, customers binary"
-_SEATS = "bucket int, tables binary, parent_tables binary, totals array<double>"
+_CELL = "block int, words binary, pairs binary, customers binary, asked array<long>, places array<binary>"
 
 
-def _base(row: dict) -> dict[str, np.ndarray]:
-    return {"words": np.frombuffer(row["words"], np.uint64), "pairs": np.frombuffer(row["pairs"], np.int64), "customers": np.frombuffer(row["customers"], np.int64)}
-
-
-def _rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema, use) -> Iterator[pa.RecordBatch]:
+def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
-            yield from pa.Table.from_pylist(list(use(batch.slice(i, 1).to_pylist()[0])), schema).to_batches()
+            row = batch.slice(i, 1).to_pylist()[0]
+            base, places = open_cell([s["sent"] for s in row["asked"]])
+            context, word = base["ends"].reshape(2, -1)
+            pairs = (context * len(base["words"]) + word).view(np.uint64)
+            values = [row["bucket"], _steps(base["words"]), _steps(pairs), _planes(base["customers"]), [s["block"] for s in row["asked"]], [_steps(p.view(np.uint64)) for p in places]]
+            types = [pa.int32(), *[pa.binary()] * 3, pa.list_(pa.int64()), pa.list_(pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], ["block", "words", "pairs", "customers", "asked", "places"])
 
 
-def _open(row: dict, contexts: int) -> Iterator[dict]:
-    base = restaurants([s["sent"] for s in row["asked"]], contexts)
-    yield {"bucket": row["bucket"], **{k: v.tobytes() for k, v in base.items()}}
+def _base(row: dict) -> dict[str, np.ndarray]:
+    words = _keys(row["words"])
+    return {"words": words, "ends": np.concatenate(np.divmod(_keys(row["pairs"]).view(np.int64), len(words))), "customers": _counts(row["customers"], 1)[0]}
 
 
-def _first_seats(row: dict, contexts: int) -> Iterator[dict]:
+def _first_seats(row: dict, seed: int, buckets: int) -> Iterator[tuple[int, bytes]]:
+    """Each word at one table wherever it is a guest."""
     base = _base(row)
-    tables = np.minimum(base["customers"], 1)
-    parent = np.minimum(np.bincount(base["pairs"] // contexts, tables, len(base["words"])), 1)
-    yield _seats(row["bucket"], base, tables, parent, contexts)
-
+    return tell_words(base, np.minimum(base["customers"], 1), (0.0, 0.0), [seed, 0], buckets)
 
-def _seats(bucket: int, base: dict, tables: np.ndarray, parent: np.ndarray, contexts: int) -> dict:
-    return {"bucket": bucket, "tables": tables.astype(np.uint32).tobytes(), "parent_tables": parent.astype(np.uint32).tobytes(), "totals": totals(base, tables, parent, contexts).tolist()}
 
-
-def _restaurants(row: dict, total: np.ndarray, contexts: int, n: str = "") -> Restaurants:
-    return Restaurants(_base(row), np.frombuffer(row["tables" + n], np.uint32).astype(np.int64), np.frombuffer(row["parent_tables" + n], np.uint32).astype(np.int64), total, contexts)
+def _sweep(row: dict, seed: int, step: int, buckets: int) -> Iterator[tuple[int, bytes]]:
+    base = _base(row)
+    now = Restaurants(base, row[f"seats{step - 1}"])
+    return tell_words(base, now.sweep([seed, step, row["block"]]), (now.parent_new, now.parent_discount), [seed, step], buckets)
 
 
-def _sweep(row: dict, total: np.ndarray, contexts: int, seed: tuple[int, int]) -> Iterator[dict]:
-    tables, parent = _restaurants(row, total, contexts).sweep(np.random.default_rng([*seed, row["bucket"]]))
-    yield _seats(row["bucket"], _base(row), tables, parent, contexts)
+def _reply(row: dict, seed: int, steps: range) -> Iterator[tuple[int, bytes]]:
+    """For every block that asked: the numbers of learned and distinct words, then of each of its pairs how often the word occurs in all and the log10 probability."""
+    base, chance = _base(row), 0.0
+    now = Restaurants(base, row[f"seats{steps.start - 1}"])
+    for step in steps:
+        tables = now.sweep([seed, step, row["block"]])  # as they were drawn in that sweep
+        now = Restaurants(base, row[f"seats{step}"])
+        chance = chance + now.probabilities(tables) / len(steps)
+    chance, head = np.log10(chance).astype(np.float32), np.array([now.learned, now.distinct]).tobytes()
+    for block, places in zip(row["asked"], row["places"]):
+        at = _keys(places).view(np.int64)
+        yield block, head + _planes(now.count[at]) + chance[at].tobytes()
 
 
-def _reply(row: dict, samples: list[np.ndarray], contexts: int) -> Iterator[dict]:
-    """For every block that asked: how often its words occur in all, and the log10 probabilities of its pairs."""
-    base = _base(row)
-    chance = np.log10(np.mean([_restaurants(row, t, contexts, str(i)).probabilities() for i, t in enumerate(samples)], axis=0))
-    count = np.bincount(base["pairs"] // contexts, base["customers"], len(base["words"])).astype(np.uint32)
-    for asked in row["asked"]:
-        words, width, context, _ = _read(asked["sent"])
-        at = np.searchsorted(base["words"], words)
-        pairs = np.searchsorted(base["pairs"], np.repeat(at, width) * contexts + context)
-        yield {"block": asked["block"], "bucket": row["bucket"], "answer": np.uint32(len(words)).tobytes() + count[at].tobytes() + chance[pairs].astype(np.float32).tobytes()}
+def _replies(batches: Iterator[pa.RecordBatch], seed: int, steps: range) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            for block, answer in _reply(row, seed, steps):
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([row["block"]], pa.int32()), pa.array([answer], pa.binary())], ["block", "bucket", "answer"])
 
 
-def _score(batches: Iterator[pa.RecordBatch], text: str, contexts: int, learned: int, distinct: int) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], text: str, buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
             rows = B.rows_of(row["rows"])
-            tokens = Tokens(rows, text, contexts)
-            sizes = [int(np.frombuffer(a, np.uint32, 1)[0]) for a in row["answers"]]
-            count = np.concatenate([np.frombuffer(a, np.uint32, n, 4) for a, n in zip(row["answers"], sizes)])[tokens.word]
-            chance = np.concatenate([np.frombuffer(a, np.float32, offset=4 + 4 * n) for a, n in zip(row["answers"], sizes)])[tokens.pair]
+            tokens = Tokens(rows, text, buckets)
+            learned, distinct = np.frombuffer(row["answers"][0], float, 2)
+            sizes = [(len(a) - 16) // 12 for a in row["answers"]]
+            count = np.concatenate([_counts(a[16 : 16 + 8 * n], 1)[0] for a, n in zip(row["answers"], sizes)])[tokens.pair]
+            chance = np.concatenate([np.frombuffer(a, np.float32, n, 16 + 8 * n) for a, n in zip(row["answers"], sizes)])[tokens.pair]
             add = lambda x: np.bincount(tokens.doc, x, len(tokens.sizes))
-            out = {"n_tokens": tokens.sizes, "n_known": add(count > 0).astype(np.int64), "train_tokens": np.full(len(tokens.sizes), learned),
+            out = {"n_tokens": tokens.sizes, "n_known": add(count > 0).astype(np.int64), "train_tokens": np.full(len(tokens.sizes), int(learned)),
                    "base_score": add(np.log10((count + 1.0) / (learned + distinct + 1))), "score": add(chance)}
             rows = rows.drop_columns([text])
             for name, values in out.items():
@@ -206,7 +242,7 @@ def _score(batches: Iterator[pa.RecordBatch], text: str, contexts: int, learned:
 _OUT = [("n_tokens", T.LongType()), ("n_known", T.LongType()), ("train_tokens", T.LongType()), ("base_score", T.DoubleType()), ("score", T.DoubleType())]
 
 
-def score_texts(documents: DataFrame, *, text: str = "text", learn: str = "learn", contexts: int = 64, burn_in: int = 2, samples: int = 2, seed: int = 0) -> DataFrame:
+def score_texts(documents: DataFrame, *, text: str = "text", learn: str = "learn", burn_in: int = 2, samples: int = 2, seed: int = 0) -> DataFrame:
     """``documents`` without ``text`` and with ``score``, the log10 probability of
     each whole text, learned from the rows where ``learn`` is true.
 
@@ -224,35 +260,29 @@ def score_texts(documents: DataFrame, *, text: str = "text", learn: str = "learn
     spark = documents.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = B.in_blocks(documents, text, 8 << 20)
-    asked = B.ask(blocks, lambda r: ask_words(r, text, learn, contexts, buckets))
-    asked = stored(asked.groupBy("bucket").agg(F.collect_list(F.struct("block", "sent")).alias("asked")), "words_asked")
-
-    def each(df: DataFrame, use, schema: str) -> DataFrame:
-        arrow = _arrow(schema)
-        return df.mapInArrow(lambda b: _rows(b, arrow, use), schema)
-
-    def total(seats: DataFrame) -> np.ndarray:
-        sums = seats.select(F.posexplode("totals").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).orderBy("i").collect()
-        return np.array([r.x for r in sums] or [0.0] * (2 * contexts + 6))
-
-    base = stored(each(asked, lambda r: _open(r, contexts), _BASE), "restaurants")
-    seats = stored(each(base, lambda r: _first_seats(r, contexts), _SEATS), "seats")
-    now, kept = total(seats), []
-    for step in range(burn_in + samples):
-        seats = stored(each(base.join(seats, "bucket"), lambda r, t=now, s=step: _sweep(r, t, contexts, (seed, s)), _SEATS), "seats")
-        now = total(seats)
-        if step >= burn_in:
-            kept.append((seats, now))
-    full = asked.join(base, "bucket")
-    for i, (seats, _) in enumerate(kept):
-        full = full.join(seats.select("bucket", F.col("tables").alias(f"tables{i}"), F.col("parent_tables").alias(f"parent_tables{i}")), "bucket")
-    sampled = [t for _, t in kept]
-    said = each(full, lambda r: _reply(r, sampled, contexts), "block long, bucket int, answer binary")
-    schema = T.StructType([f for f in documents.schema.fields if f.name != text] + [T.StructField(*f) for f in _OUT])
-    learned, distinct = int(now[:contexts].sum()), int(now[2 * contexts])
-    return blocks.join(B.by_block(said), "block").mapInArrow(lambda b: _score(b, text, contexts, learned, distinct), schema)
-
 
-def _arrow(schema: str) -> pa.Schema:
-    types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<double>": pa.list_(pa.float64())}
-    return pa.schema([(n, types[t]) for n, t in (f.split() for f in schema.split(", "))])
+    def seats(step: int, told: DataFrame) -> DataFrame:
+        return B.kept_answers(B.answer(told, add_up), f"seats{step}")
+
+    # shuffled counts go once they are added up and stored, and the large rows travel to Python a few at a time
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        asked = B.ask(blocks, lambda r: ask_pairs(r, text, learn, buckets)).groupBy("bucket").agg(F.collect_list(F.struct("block", "sent")).alias("asked"))
+        cells = stored(asked.mapInArrow(_open, _CELL), "restaurants")
+        base = cells.select("block", "words", "pairs", "customers")
+        kept = [seats(0, B.ask(base, lambda r: _first_seats(r, seed, buckets)))]
+        for step in range(1, burn_in + samples + 1):
+            kept.append(seats(step, B.ask(base.join(kept[-1], "block"), lambda r, s=step: _sweep(r, seed, s, buckets))))
+        for sample in kept[burn_in:]:
+            cells = cells.join(sample, "block")
+        steps = range(burn_in + 1, burn_in + samples + 1)
+        said = cells.mapInArrow(lambda b: _replies(b, seed, steps), "block long, bucket int, answer binary")
+        answers = stored(B.by_block(said), "chances")
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    schema = T.StructType([f for f in documents.schema.fields if f.name != text] + [T.StructField(*f) for f in _OUT])
+    return blocks.join(answers, "block").mapInArrow(lambda b: _score(b, text, buckets), schema)

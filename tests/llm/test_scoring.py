@@ -34,22 +34,33 @@ def test_counts_and_held_out_gain(spark):
 
 def test_probabilities_of_a_context_add_up_to_one():
     rng = np.random.default_rng(7)
-    contexts, words = 3, 50
-    pairs = np.arange(words * contexts)
-    base = {"words": np.arange(words, dtype=np.uint64), "pairs": pairs, "customers": rng.poisson(rng.exponential(5, len(pairs)))}
+    contexts, words, buckets = 3, 50, 4
+    hashes = np.sort(rng.integers(0, 1 << 63, words, np.uint64) * np.uint64(2))
+    context, word = np.divmod(np.arange(words * contexts), words)
+    base = {"words": hashes, "ends": np.concatenate((context, word)), "customers": rng.poisson(rng.exponential(5, words * contexts))}
     base["customers"][:3] = 1, 0, 100_000
-    tables = np.minimum(base["customers"], 1)
-    parent = np.minimum(np.bincount(pairs // contexts, tables), 1)
-    for _ in range(5):
-        rest = scoring.Restaurants(base, tables, parent, scoring.totals(base, tables, parent, contexts), contexts)
-        unseen = (rest.distinct + 1 - words) * rest.parent_new / (scoring.STRENGTH + rest.all_tables.sum())
+    tables, parent = np.minimum(base["customers"], 1), (0.0, 0.0)
+    for step in range(5):
+        rest = scoring.Restaurants(base, [scoring.add_up([sent])[0] for _, sent in scoring.tell_words(base, tables, parent, [0, step], buckets)])
+        unseen = (rest.distinct + 1 - words) * rest.parent_new / (scoring.STRENGTH + rest.all_tables)
         for c in range(contexts):
-            share = (scoring.STRENGTH + rest.discount * rest.all_tables[c]) / (scoring.STRENGTH + rest.all_customers[c])
-            assert abs(rest.probabilities()[rest.context == c].sum() + share * unseen - 1) < 1e-9
-        tables, parent = rest.sweep(rng)
+            own = context == c
+            share = (scoring.STRENGTH + rest.discount * tables[own].sum()) / (scoring.STRENGTH + base["customers"][own].sum())
+            assert abs(rest.probabilities(tables)[own].sum() + share * unseen - 1) < 1e-9
+        tables, parent = rest.sweep([0, step]), (rest.parent_new, rest.parent_discount)
         assert ((tables > 0) == (base["customers"] > 0)).all() and (tables <= base["customers"]).all()
 
 
+def test_every_word_is_a_context_of_its_own(spark):
+    """Each of 300 made-up words has one follower; all share their last two letters."""
+    rng = random.Random(9)
+    follower = {f"a{i}xx": f"b{rng.randrange(300)}yy" for i in range(300)}
+    texts = [" ".join(f"{w} {follower[w]}" for w in rng.choices(list(follower), k=40)) for _ in range(400)]
+    df = spark.createDataFrame([(t, i % 5 > 0) for i, t in enumerate(texts)], "text string, learn boolean")
+    held = scoring.score_texts(df).where("not learn").agg(F.sum("score") / F.sum("n_tokens")).first()[0]
+    assert held > -1.5  # half of the words are certain, the others one of 300
+
+
 def test_seating_matches_one_by_one_seating():
     rng = np.random.default_rng(8)
     n, new, discount, trials = 400, 3.0, 0.6, 3000
