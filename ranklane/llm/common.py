@@ -30,14 +30,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def distinct_sample(rows: DataFrame, label: str, most: int) -> DataFrame:
+def distinct_sample(texts: DataFrame, marks: DataFrame, label: str, most: int) -> DataFrame:
     """``label`` and ``text`` of up to ``most`` distinct texts of each label, those
-    with the smallest hashes. Repeated texts count once, so many copies of one
-    cannot fill the sample. Only hashes are compared over all rows."""
-    hashed = rows.select(label, "text", F.xxhash64("text").alias("hash"))
+    with the smallest hashes. ``marks`` holds each ``label`` with the ``hash``
+    (:func:`text_hash`) of a text in ``texts``. Repeated texts count once, so many
+    copies of one cannot fill the sample. Only hashes are compared over all rows;
+    those beyond a label's limit, found by counting hashes in narrow ranges, go
+    before the rest is put in order."""
+    marks = marks.select(label, "hash").distinct().withColumn("range", F.shiftright("hash", 47))
+    upto = Window.partitionBy(label).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = marks.groupBy(label, "range").count().withColumn("before", F.coalesce(F.sum("count").over(upto), F.lit(0)))
+    limits = counts.where(F.col("before") < most).groupBy(label).agg(F.max("range").alias("last"))
+    near = marks.join(F.broadcast(limits), label).where("range <= last")
     pick = Window.partitionBy(label).orderBy("hash")
-    picked = hashed.select(label, "hash").distinct().withColumn("n", F.row_number().over(pick)).where(F.col("n") <= most).drop("n")
-    return hashed.join(F.broadcast(picked), [label, "hash"], "left_semi").select(label, "text").distinct()
+    picked = near.select(label, "hash", F.row_number().over(pick).alias("n")).where(F.col("n") <= most).drop("n")
+    return texts.select("text", text_hash("text").alias("hash")).join(F.broadcast(picked), "hash").select(label, "text").distinct()
+
+
+def text_hash(text: str) -> Column:
+    return F.xxhash64(text)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ranklane.llm.blocks import encode, texts_of
-from ranklane.llm.common import distinct_sample, stored
+from ranklane.llm.common import distinct_sample, stored, text_hash
 from ranklane.session import ship_package
 
 ORDER = 4
@@ -154,7 +154,7 @@ def learn_languages(labelled: DataFrame, *, text: str = "text", lang: str = "lan
     """Models of all languages in ``labelled``, from up to ``texts_per_language``
     distinct whole texts of each, picked by a hash of the text. None if there are no letters to learn from."""
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null")
-    sample = stored(distinct_sample(rows, "lang", texts_per_language), "language_sample")
+    sample = stored(distinct_sample(rows, rows.select("lang", text_hash("text").alias("hash")), "lang", texts_per_language), "language_sample")
     words = sample.select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).groupBy("lang", "word").count().toArrow()
     by_language = {}
     for name in sorted(set(words["lang"].to_pylist())):

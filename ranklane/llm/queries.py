@@ -64,7 +64,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How toxic every document is, learned from four of five folds of the labelled ones."""
     documents = table(spark, root, "documents").select("doc_id", "text", (fold(5) == 0).alias("held_out"))
     labels = table(spark, root, "labels").select("doc_id", "toxic").where(fold(5) != 0)
-    model = toxicity.learn_toxicity(documents.join(labels, "doc_id"))
+    model = toxicity.learn_toxicity(documents, labels)
     return toxicity.score_toxicity(documents, model).drop("text")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ranklane.llm.blocks import texts_of
-from ranklane.llm.common import distinct_sample
+from ranklane.llm.common import distinct_sample, text_hash
 from ranklane.session import ship_package
 
 WINDOW = 8
@@ -124,11 +124,14 @@ def _fit(parts: np.ndarray, label: np.ndarray, penalty: float = 0.1) -> np.ndarr
     return weights
 
 
-def learn_toxicity(labelled: DataFrame, *, text: str = "text", label: str = "toxic", texts_per_label: int = 1500) -> CompressionModel | None:
+def learn_toxicity(documents: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "toxic", texts_per_label: int = 1500) -> CompressionModel | None:
     """A model from up to ``texts_per_label`` distinct whole texts of either label, picked
-    by a hash of the text. None unless both labels occur."""
-    rows = labelled.select(F.col(text).alias("text"), (F.col(label) == 1).alias("toxic")).where("text is not null and toxic is not null")
-    sample = distinct_sample(rows, "toxic", texts_per_label).orderBy(F.xxhash64("text"), "toxic").toArrow()
+    by a hash of the text. ``labels`` holds a ``label`` for the ``key`` of each labelled
+    document; null keys match none. None unless both labels occur."""
+    hashes = documents.where(F.col(text).isNotNull()).select(key, text_hash(text).alias("hash"))
+    marks = hashes.join(labels.select(key, (F.col(label) == 1).alias("toxic")).where("toxic is not null"), key)
+    texts = documents.select(F.col(text).alias("text"))
+    sample = distinct_sample(texts, marks, "toxic", texts_per_label).orderBy(text_hash("text"), "toxic").toArrow()
     side = lambda toxic: texts_of(sample.filter(pc.equal(sample["toxic"], toxic)))
     return CompressionModel(side(True), side(False)) if side(True) and side(False) else None
 

@@ -39,9 +39,10 @@ def test_copies_of_one_text_do_not_fill_the_sample(spark):
     rows = rows.unionByName(spark.range(500).select(F.lit(first).alias("text"), F.lit("aa").alias("lang")))
     models = language.learn_languages(rows, texts_per_language=20)
     assert len(models.known) > len(language.learn_languages(rows.where(F.col("text") == first)).known)
-    toxic = rows.select("text", F.lit(1).alias("toxic")).unionByName(rows.select("text", F.lit(0).alias("toxic")))
+    keyed = rows.withColumn("doc_id", F.xxhash64("text"))
+    labels = keyed.select("doc_id", F.explode(F.array(F.lit(0), F.lit(1))).alias("toxic"))
     with mock.patch.object(toxicity, "CompressionModel", lambda *sides: sides):
-        assert [len(set(side)) for side in toxicity.learn_toxicity(toxic, texts_per_label=20)] == [20, 20]
+        assert [len(set(side)) for side in toxicity.learn_toxicity(keyed, labels, texts_per_label=20)] == [20, 20]
 
 
 def test_character_chances_add_up_to_one():
@@ -74,10 +75,10 @@ def test_toxicity_of_held_out_texts(spark):
         rows.append((i, " ".join(words), int(i % 3 == 0)))
     rows += [(2000, None, None), (2001, "", None), (2002, "!!", None), (2003, "ka " * 200_000, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int").withColumn("predicted", F.lit("clash"))
-    model = toxicity.learn_toxicity(df.where("doc_id < 600"))
+    model = toxicity.learn_toxicity(df, df.where("doc_id < 600").select("doc_id", "toxic"))
     got = {r.doc_id: r for r in toxicity.score_toxicity(df, model).collect()}
     right = sum(got[i].predicted == (i % 3 == 0) for i in range(600, 900))
     assert right >= 285 and all(0 <= r.score <= 1 for r in got.values())
     assert [got[i].predicted for i in (2000, 2001, 2002, 2003)] == [0, 0, 0, 0]
-    assert toxicity.learn_toxicity(df.where("toxic = 0")) is None
+    assert toxicity.learn_toxicity(df, df.where("toxic = 0")) is None
     assert {r.score for r in toxicity.score_toxicity(df.limit(3), None).collect()} == {0.0}
