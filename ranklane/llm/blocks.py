@@ -20,10 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklane.llm.common import stored
 from ranklane.session import fresh_dir, ship_package
 
 
@@ -42,16 +41,23 @@ def _pack(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int) -> Itera
                 count += 1
 
 
-def in_blocks(documents: DataFrame, text: str = "text", max_bytes: int = 4 << 20) -> DataFrame:
+def buckets_for(documents: DataFrame, text: str = "text", bytes_each: int = 10 << 20) -> int:
+    """How many buckets to deal the keys of ``documents`` to, so that each gets those of about ``bytes_each`` of text."""
+    size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(8, -(-size // bytes_each))
+
+
+def in_blocks(documents: DataFrame, buckets: int, text: str = "text", max_bytes: int = 4 << 20) -> DataFrame:
     """``documents`` stored as ``block`` and ``rows`` (a compressed Arrow stream of about
-    ``max_bytes`` of text with all columns), bucketed by block."""
+    ``max_bytes`` of text with all columns), in as many ``buckets`` by block."""
     spark = documents.sparkSession
     ship_package(spark)
     packed = documents.mapInArrow(lambda b: _pack(b, text, max_bytes), "block long, rows binary")
     name = f"blocks_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed.write.bucketBy(buckets, "block").option("compression", "none").option("path", fresh_dir(spark, "blocks")).saveAsTable(name)
-    return spark.table(name)
+    blocks = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only its name in the catalog; the files stay, as their folder was given
+    return blocks
 
 
 def rows_of(stream: bytes) -> pa.Table:
@@ -114,6 +120,19 @@ def by_block(said: DataFrame) -> DataFrame:
     return said.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "answer"))).alias("a")).select("block", F.col("a.answer").alias("answers"))
 
 
-def kept_answers(answers: DataFrame, name: str) -> DataFrame:
-    """``answers`` stored under ``name``, for use in several steps."""
-    return stored(answers.withColumnRenamed("answers", name), name)
+class Kept:
+    """Tables stored for later steps of one run, each removed once nothing reads it any more."""
+
+    def __init__(self):
+        self._paths: dict[str, str] = {}
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` stored under ``name``."""
+        path = self._paths[name] = fresh_dir(df.sparkSession, name)
+        df.write.option("compression", "zstd").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def remove(self, spark: SparkSession, *names: str) -> None:
+        for name in names:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._paths.pop(name))
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

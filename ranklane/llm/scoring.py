@@ -258,11 +258,12 @@ def score_texts(documents: DataFrame, *, text: str = "text", learn: str = "learn
     """
     documents = documents.drop(*[n for n, _ in _OUT]).withColumn(text, F.col(text).cast("string"))
     spark = documents.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = B.in_blocks(documents, text, 8 << 20)
+    buckets = B.buckets_for(documents, text)
+    blocks = B.in_blocks(documents, buckets, text, 2 << 20)
+    run = B.Kept()
 
     def seats(step: int, told: DataFrame) -> DataFrame:
-        return B.kept_answers(B.answer(told, add_up), f"seats{step}")
+        return run.keep(B.answer(told, add_up).withColumnRenamed("answers", f"seats{step}"), f"seats{step}")
 
     # shuffled counts go once they are added up and stored, and the large rows travel to Python a few at a time
     settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
@@ -271,16 +272,19 @@ def score_texts(documents: DataFrame, *, text: str = "text", learn: str = "learn
         spark.conf.set(k, v)
     try:
         asked = B.ask(blocks, lambda r: ask_pairs(r, text, learn, buckets)).groupBy("bucket").agg(F.collect_list(F.struct("block", "sent")).alias("asked"))
-        cells = stored(asked.mapInArrow(_open, _CELL), "restaurants")
+        cells = run.keep(asked.mapInArrow(_open, _CELL), "restaurants")
         base = cells.select("block", "words", "pairs", "customers")
         kept = [seats(0, B.ask(base, lambda r: _first_seats(r, seed, buckets)))]
         for step in range(1, burn_in + samples + 1):
             kept.append(seats(step, B.ask(base.join(kept[-1], "block"), lambda r, s=step: _sweep(r, seed, s, buckets))))
+            if step <= burn_in:
+                run.remove(spark, f"seats{step - 1}")
         for sample in kept[burn_in:]:
             cells = cells.join(sample, "block")
         steps = range(burn_in + 1, burn_in + samples + 1)
         said = cells.mapInArrow(lambda b: _replies(b, seed, steps), "block long, bucket int, answer binary")
         answers = stored(B.by_block(said), "chances")
+        run.remove(spark, "restaurants", *[f"seats{s}" for s in range(burn_in, steps.stop)])
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ranklane.llm import blocks as B
+from ranklane.llm.common import stored
 
 LAST = np.iinfo(np.int64).max
 NONE = np.iinfo(np.int64).min
@@ -198,10 +199,10 @@ def remove_repeats(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     other columns are kept; two that are named like the counts are replaced.
     """
     documents = documents.drop("n_words", "n_removed").withColumn(text, F.col(text).cast("string"))
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = B.in_blocks(documents, text)
+    buckets = B.buckets_for(documents, text)
+    blocks = B.in_blocks(documents, buckets, text)
     phrases = B.answer(B.ask(blocks, lambda r: ask_phrases(r, key, text, length, buckets)), answer_phrases)
-    phrases = B.kept_answers(phrases, "phrases")
+    phrases = stored(phrases.withColumnRenamed("answers", "phrases"), "phrases")
     first = blocks.join(phrases, "block", "left")
     windows = B.answer(B.ask(first, lambda r: ask_windows(r, key, text, length, buckets)), answer_windows).withColumnRenamed("answers", "windows")
     schema = T.StructType([*documents.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
