@@ -41,23 +41,27 @@ def _pack(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int) -> Itera
                 count += 1
 
 
-def buckets_for(documents: DataFrame, text: str = "text", bytes_each: int = 10 << 20) -> int:
+def buckets_for(documents: DataFrame, text: str = "text", bytes_each: int = 16 << 20) -> int:
     """How many buckets to deal the keys of ``documents`` to, so that each gets those of about ``bytes_each`` of text."""
     size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     return max(8, -(-size // bytes_each))
 
 
+def bucketed(df: DataFrame, path: str, buckets: int) -> DataFrame:
+    """``df`` stored under ``path`` in ``buckets`` by ``block``, so that joins by block need no shuffle."""
+    spark, name = df.sparkSession, f"blocks_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, "block").option("compression", "zstd").option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only its name in the catalog; the files stay, as their folder was given
+    return table
+
+
 def in_blocks(documents: DataFrame, buckets: int, text: str = "text", max_bytes: int = 4 << 20) -> DataFrame:
     """``documents`` stored as ``block`` and ``rows`` (a compressed Arrow stream of about
-    ``max_bytes`` of text with all columns), in as many ``buckets`` by block."""
-    spark = documents.sparkSession
-    ship_package(spark)
+    ``max_bytes`` of text with all columns), in ``buckets`` by block."""
+    ship_package(documents.sparkSession)
     packed = documents.mapInArrow(lambda b: _pack(b, text, max_bytes), "block long, rows binary")
-    name = f"blocks_{uuid.uuid4().hex}"
-    packed.write.bucketBy(buckets, "block").option("compression", "none").option("path", fresh_dir(spark, "blocks")).saveAsTable(name)
-    blocks = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")  # only its name in the catalog; the files stay, as their folder was given
-    return blocks
+    return bucketed(packed, fresh_dir(documents.sparkSession, "blocks"), buckets)
 
 
 def rows_of(stream: bytes) -> pa.Table:
@@ -121,16 +125,15 @@ def by_block(said: DataFrame) -> DataFrame:
 
 
 class Kept:
-    """Tables stored for later steps of one run, each removed once nothing reads it any more."""
+    """Tables of one run with a row for each block, each removed once nothing reads it any more."""
 
-    def __init__(self):
-        self._paths: dict[str, str] = {}
+    def __init__(self, buckets: int):
+        self._buckets, self._paths = buckets, {}
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """``df`` stored under ``name``."""
-        path = self._paths[name] = fresh_dir(df.sparkSession, name)
-        df.write.option("compression", "zstd").parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
+        self._paths[name] = fresh_dir(df.sparkSession, name)
+        return bucketed(df, self._paths[name], self._buckets)
 
     def remove(self, spark: SparkSession, *names: str) -> None:
         for name in names:

@@ -41,6 +41,16 @@ def _counts(planes: bytes, rows: int) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").reshape(rows, -1)
 
 
+def _logs(chance: np.ndarray) -> bytes:
+    """Probabilities as their log10 in steps of 1/4096, the first bytes of all before the second ones."""
+    steps = np.rint(np.clip(np.log10(chance) * -4096, 0, 65535)).astype(">u2")
+    return steps.view(np.uint8).reshape(-1, 2).T.tobytes()
+
+
+def _logs_back(steps: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(2, -1).T).view(">u2")[:, 0] / -4096
+
+
 def _steps(keys: np.ndarray) -> bytes:
     """Sorted hashes by how far each is from the one before."""
     return _planes(np.diff(keys, prepend=np.uint64(0)))
@@ -166,7 +176,7 @@ def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random
     return tables
 
 
-_CELL = "block int, words binary, pairs binary, customers binary, asked array<long>, places array<binary>"
+_CELL = "block long, words binary, pairs binary, customers binary, asked array<long>, places array<binary>"
 
 
 def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +187,7 @@ def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             context, word = base["ends"].reshape(2, -1)
             pairs = (context * len(base["words"]) + word).view(np.uint64)
             values = [row["bucket"], _steps(base["words"]), _steps(pairs), _planes(base["customers"]), [s["block"] for s in row["asked"]], [_steps(p.view(np.uint64)) for p in places]]
-            types = [pa.int32(), *[pa.binary()] * 3, pa.list_(pa.int64()), pa.list_(pa.binary())]
+            types = [pa.int64(), *[pa.binary()] * 3, pa.list_(pa.int64()), pa.list_(pa.binary())]
             yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], ["block", "words", "pairs", "customers", "asked", "places"])
 
 
@@ -199,17 +209,17 @@ def _sweep(row: dict, seed: int, step: int, buckets: int) -> Iterator[tuple[int,
 
 
 def _reply(row: dict, seed: int, steps: range) -> Iterator[tuple[int, bytes]]:
-    """For every block that asked: the numbers of learned and distinct words, then of each of its pairs how often the word occurs in all and the log10 probability."""
+    """For every block that asked: the numbers of learned and distinct words, then of each of its pairs how often the word occurs in all and the pair's probability."""
     base, chance = _base(row), 0.0
     now = Restaurants(base, row[f"seats{steps.start - 1}"])
     for step in steps:
         tables = now.sweep([seed, step, row["block"]])  # as they were drawn in that sweep
         now = Restaurants(base, row[f"seats{step}"])
         chance = chance + now.probabilities(tables) / len(steps)
-    chance, head = np.log10(chance).astype(np.float32), np.array([now.learned, now.distinct]).tobytes()
+    head = np.array([now.learned, now.distinct]).tobytes()
     for block, places in zip(row["asked"], row["places"]):
         at = _keys(places).view(np.int64)
-        yield block, head + _planes(now.count[at]) + chance[at].tobytes()
+        yield block, head + _planes(now.count[at]) + _logs(chance[at])
 
 
 def _replies(batches: Iterator[pa.RecordBatch], seed: int, steps: range) -> Iterator[pa.RecordBatch]:
@@ -227,9 +237,9 @@ def _score(batches: Iterator[pa.RecordBatch], text: str, buckets: int) -> Iterat
             rows = B.rows_of(row["rows"])
             tokens = Tokens(rows, text, buckets)
             learned, distinct = np.frombuffer(row["answers"][0], float, 2)
-            sizes = [(len(a) - 16) // 12 for a in row["answers"]]
+            sizes = [(len(a) - 16) // 10 for a in row["answers"]]
             count = np.concatenate([_counts(a[16 : 16 + 8 * n], 1)[0] for a, n in zip(row["answers"], sizes)])[tokens.pair]
-            chance = np.concatenate([np.frombuffer(a, np.float32, n, 16 + 8 * n) for a, n in zip(row["answers"], sizes)])[tokens.pair]
+            chance = np.concatenate([_logs_back(a[16 + 8 * n :]) for a, n in zip(row["answers"], sizes)])[tokens.pair]
             add = lambda x: np.bincount(tokens.doc, x, len(tokens.sizes))
             out = {"n_tokens": tokens.sizes, "n_known": add(count > 0).astype(np.int64), "train_tokens": np.full(len(tokens.sizes), int(learned)),
                    "base_score": add(np.log10((count + 1.0) / (learned + distinct + 1))), "score": add(chance)}
@@ -260,7 +270,7 @@ def score_texts(documents: DataFrame, *, text: str = "text", learn: str = "learn
     spark = documents.sparkSession
     buckets = B.buckets_for(documents, text)
     blocks = B.in_blocks(documents, buckets, text, 2 << 20)
-    run = B.Kept()
+    run = B.Kept(buckets)
 
     def seats(step: int, told: DataFrame) -> DataFrame:
         return run.keep(B.answer(told, add_up).withColumnRenamed("answers", f"seats{step}"), f"seats{step}")
@@ -276,11 +286,11 @@ def score_texts(documents: DataFrame, *, text: str = "text", learn: str = "learn
         base = cells.select("block", "words", "pairs", "customers")
         kept = [seats(0, B.ask(base, lambda r: _first_seats(r, seed, buckets)))]
         for step in range(1, burn_in + samples + 1):
-            kept.append(seats(step, B.ask(base.join(kept[-1], "block"), lambda r, s=step: _sweep(r, seed, s, buckets))))
+            kept.append(seats(step, B.ask(base.join(kept[-1].hint("shuffle_hash"), "block"), lambda r, s=step: _sweep(r, seed, s, buckets))))
             if step <= burn_in:
                 run.remove(spark, f"seats{step - 1}")
         for sample in kept[burn_in:]:
-            cells = cells.join(sample, "block")
+            cells = cells.join(sample.hint("shuffle_hash"), "block")
         steps = range(burn_in + 1, burn_in + samples + 1)
         said = cells.mapInArrow(lambda b: _replies(b, seed, steps), "block long, bucket int, answer binary")
         answers = stored(B.by_block(said), "chances")
