@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranklane.llm import decontaminate, language, neighbours, pieces, scoring, simhash, substrings, toxicity, urls
+from ranklane.llm import decontaminate, language, neighbours, pieces, quality, scoring, simhash, substrings, toxicity, urls
 from ranklane.llm.common import table
 
 URL_RULES = [
@@ -68,6 +68,14 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_toxicity(documents, model).drop("text")
 
 
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How good every document is, learned from four of five folds of the labelled ones.
+    One is kept from a score of 0.3, as losing a good document costs more than keeping a bad one."""
+    documents = table(spark, root, "documents").select("doc_id", "text", (fold(5) == 0).alias("held_out"))
+    labels = table(spark, root, "labels").select("doc_id", "quality").where(fold(5) != 0)
+    return quality.score_quality(documents, quality.learn_quality(documents, labels), threshold=0.3).drop("text")
+
+
 def piece_model() -> str:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
