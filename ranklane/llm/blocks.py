@@ -84,6 +84,31 @@ def hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
+_LOWER = np.arange(256, dtype=np.uint64)
+_LOWER[65:91] += 32
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def lower_word_hashes(texts: list[bytes | None], at_once: int = 1 << 16) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, A-Z lower-cased, in order, and the number of words of each text."""
+    data = np.frombuffer(b"".join((t or b"") + b"\n" for t in texts), np.uint8)
+    letter = (data != 32) & ((data < 9) | (data > 13))
+    edges = np.flatnonzero(np.diff(letter, prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    after = np.cumsum([0, *[len(t or b"") + 1 for t in texts]])
+    powers = np.cumprod(np.full((ends - starts).max(initial=0), _FACTOR))
+    hashes = np.zeros(len(starts), np.uint64)
+    for i in range(0, len(starts), at_once):
+        begin, size = starts[i : i + at_once], (ends - starts)[i : i + at_once]
+        first = np.cumsum(size) - size
+        place = np.arange(size.sum()) - np.repeat(first, size)
+        own = (_LOWER[data[place + np.repeat(begin, size)]] + np.uint64(1)) * powers[place]
+        hashes[i : i + at_once] = np.add.reduceat(own, first)
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32)), np.diff(np.searchsorted(starts, after))
+
+
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Buckets in the order of the keys."""
     return ((keys >> np.uint64(24)) * np.uint64(buckets)) >> np.uint64(40)

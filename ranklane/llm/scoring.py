@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from ranklane.llm import blocks as B
 from ranklane.llm.common import stored
 
-END = b"\n"
+END = np.uint64(1)  # stands among the hashes of words for the end of a text
 STRENGTH = 1.0
 
 
@@ -64,19 +64,14 @@ class Tokens:
     """A block's tokens in order (each text's words, then one end), and its distinct pairs of a word and the one before, sorted by cell."""
 
     def __init__(self, rows: pa.Table, text: str, buckets: int):
-        codes, sizes, words = B.encode([(t or b"").lower() for t in B.texts_of(rows, text)])
-        words.append(END)
+        words, sizes = B.lower_word_hashes(B.texts_of(rows, text))
         self.sizes = sizes + 1
         self.doc = np.repeat(np.arange(len(sizes)), self.sizes)
-        tokens = np.insert(codes, np.cumsum(sizes), len(words) - 1).astype(np.int64)
-        hashes = B.hash_words(words)
-        order = np.argsort(hashes)
-        rank = np.empty(len(words), np.int64)
-        rank[order] = np.arange(len(words))
-        hashes, tokens, end = hashes[order], rank[tokens], rank[-1]
+        hashes, tokens = np.unique(np.append(np.insert(words, np.cumsum(sizes), END), END), return_inverse=True)
+        tokens, end = tokens[:-1], tokens[-1]
         before = np.concatenate(([end], tokens[:-1]))
-        pairs, pair = np.unique(before * len(words) + tokens, return_inverse=True)
-        context, word = hashes[pairs // len(words)], hashes[pairs % len(words)]
+        pairs, pair = np.unique(before * len(hashes) + tokens, return_inverse=True)
+        context, word = hashes[pairs // len(hashes)], hashes[pairs % len(hashes)]
         side = 2 * isqrt(buckets)  # small cells, to hold few at a time in memory
         cell = (B.bucket_of(context, side) * np.uint64(side) + B.bucket_of(word, side)).astype(np.int64)
         order = np.argsort(cell, kind="stable")
@@ -268,7 +263,7 @@ def score_texts(documents: DataFrame, *, text: str = "text", learn: str = "learn
     """
     documents = documents.drop(*[n for n, _ in _OUT]).withColumn(text, F.col(text).cast("string"))
     spark = documents.sparkSession
-    buckets = B.buckets_for(documents, text)
+    buckets = B.buckets_for(documents, text, 10 << 20)
     blocks = B.in_blocks(documents, buckets, text, 2 << 20)
     run = B.Kept(buckets)
 
