@@ -16,9 +16,11 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain, islice, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -61,6 +63,10 @@ class Pieces:
         self.bytes = {int(n[1:-1], 16): i for i, n in enumerate(names) if self.model.is_byte(i)}
         usable = [i for i in range(size) if not special[i] and names[i] and chr(SPACE) not in names[i][1:]]
         self.longest = min(CELL, max(len(names[i]) for i in usable))
+        surface = [b"" if self.model.is_control(i) else self.model.decode([i]).encode() if self.model.is_unknown(i) else n.replace(chr(SPACE), " ").encode() for i, n in enumerate(names)]
+        for value, i in self.bytes.items():
+            surface[i] = bytes([value])
+        self.surface = pa.array([*surface, *[t.removeprefix(b" ") for t in surface]], pa.binary())  # inside a text and at its start
         self.spelled = self.weight[list(self.bytes.values())].mean() if self.bytes else self.weight.min()  # for a byte
         self.tables = []
         for n in range(1, self.longest + 1):
@@ -102,8 +108,11 @@ class Pieces:
         """A character that is no piece, as its bytes' pieces."""
         return [self.bytes.get(b, self.model.unk_id()) for b in chr(sign % LITERAL).encode()]
 
-    def decode(self, ids: list[int]) -> str:
-        return self.model.decode(ids)
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The texts that lists of pieces spell, in UTF-8; the first piece's space is no part of them."""
+        offsets, values = ids.offsets.to_numpy(), ids.values.to_numpy().copy()
+        values[offsets[:-1][np.diff(offsets) > 0]] += len(self.surface) // 2
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.surface.take(pa.array(values)), mask=ids.is_null() if ids.null_count else None), b"")
 
 
 @cache
@@ -213,6 +222,17 @@ class Lattices:
             left -= length
         return ids[::-1]
 
+    def every_way(self, cell: int) -> Iterator[list[int]]:
+        """All ways through one cell."""
+        open_ends = [(int(self.size[cell]), [])]
+        while open_ends:
+            left, ids = open_ends.pop()
+            if not left:
+                yield ids
+                continue
+            place = self.level[left] + self.rank[cell]
+            open_ends += [(left - n, [int(self.ids[place, n - 1]), *ids]) for n in range(1, min(left, self.pieces.longest) + 1) if self.ids[place, n - 1] != -1]
+
     def chance(self, cell: int, ids: list[int]) -> float:
         return min(float(self.pieces.weights(np.array(ids)).sum() - self.total[cell]), 0.0)
 
@@ -255,7 +275,30 @@ def _top(draws: list[tuple], cells: np.ndarray, lattices: Lattices, k: int, rng:
         at = int(limits.argmax())
         limits[at] = -np.inf
         banned = taken if at == first else [pick[0][pick[1][at] : pick[1][at + 1]].tolist()]
-    return [(way, log, float(-np.expm1(-np.exp(min(log - bound, 50.0))))) for way, log, _ in found]
+    ways = [(way, log, float(-np.expm1(-np.exp(min(log - bound, 50.0))))) for way, log, _ in found]
+    return ways if len(ways) == k else ways + _rare(ways, draws[0], cells, lattices, k)
+
+
+def _rare(ways: list[tuple], draw: tuple, cells: np.ndarray, lattices: Lattices, k: int) -> list[tuple[np.ndarray, float, float]]:
+    """Ways through a text beyond ``ways``, after which only very rare ones are left, until there are
+    ``k`` or none is left. They differ in as few of the last cells as need be."""
+    known = {tuple(way.tolist()) for way, _, _ in ways}
+    edge = np.concatenate(([0], np.cumsum(draw[1])))
+    ends, count, at = [], 1, len(cells)
+    while at and count <= k:
+        at -= 1
+        ends.insert(0, list(islice(lattices.every_way(cells[at]), k + 1)))
+        count *= len(ends[0])
+    fixed, log = draw[0][: edge[at]].tolist(), float(draw[2][:at].sum())
+    found = []
+    for last in product(*ends):
+        way = (*fixed, *chain(*last))
+        if way not in known:
+            chance = log + sum(lattices.chance(c, w) for c, w in zip(cells[at:], last))
+            found.append((np.array(way, np.int32), chance, float(np.exp(chance)) if count > k else 1.0))
+            if len(found) + len(ways) == k:
+                break
+    return found
 
 
 def _other(lattices: Lattices, cell: int, banned: list[list[int]], rng: np.random.Generator) -> tuple[np.ndarray, float]:
@@ -303,17 +346,18 @@ def _spelled(ids: np.ndarray, pieces: Pieces) -> np.ndarray:
     return np.array([p for i in ids.tolist() for p in ([i] if i >= 0 else pieces.spell(-2 - i))], np.int32)
 
 
-_OUT = [("sample", T.IntegerType()), ("pieces", T.ArrayType(T.IntegerType())), ("log_prob", T.DoubleType()), ("inclusion", T.DoubleType())]
+_OUT = [("sample", T.IntegerType()), ("pieces", T.ArrayType(T.IntegerType())), ("log_prob", T.DoubleType()), ("inclusion", T.DoubleType()), ("restored", T.BooleanType())]
 
 
 def sample_pieces(documents: DataFrame, model_file: str, *, key: str = "doc_id", text: str = "text", k: int = 2) -> DataFrame:
     """Up to ``k`` rows for each document, without ``text``: ``sample`` (from 1),
-    ``pieces``, the segmentation's ``log_prob`` and its ``inclusion`` score, the
-    probability that it is among the ``k`` given the best one left out (1 if none is).
+    ``pieces``, the segmentation's ``log_prob``, its ``inclusion`` score, the
+    probability that it is among the ``k`` given the best one left out (1 if none is),
+    and whether decoding the pieces ``restored`` the text, byte for byte.
 
     The sample depends on the text and its key alone. Pieces don't reach over
-    spaces. Where only ways that are very rare for a word are left, fewer than
-    ``k`` are returned. Null texts count as empty, and an empty text has one segmentation
+    spaces. Where only ways that are very rare for a word are left, they are taken
+    in a fixed order; fewer than ``k`` are returned only if there are no more. Null texts count as empty, and an empty text has one segmentation
     without pieces. Rows with equal keys and texts get equal samples; null keys
     count as one key. Other columns are kept; those named like the results are
     replaced.
@@ -327,15 +371,16 @@ def sample_pieces(documents: DataFrame, model_file: str, *, key: str = "doc_id",
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(name)
-        for batch in _chunks(batches, text, 4 << 20):
+        for batch in _chunks(batches, text, 1 << 20):
             found = sample(batch.column(text).to_pylist(), batch.column("_seed").to_numpy(), pieces, k)
             rows = pa.array([i for i, ways in enumerate(found) for _ in ways], pa.int64())
             ways = [w for ways in found for w in ways]
             ids = [_spelled(w[0], pieces) for w in ways]
             lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32), pa.array(np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32)))
             columns = [batch.column(f.name).take(rows) for f in kept]
+            restored = pc.equal(pieces.decode(lists), pc.fill_null(batch.column(text).cast(pa.binary()), b"").take(rows))
             number = pa.array([n + 1 for ways in found for n in range(len(ways))], pa.int32())
-            yield pa.RecordBatch.from_arrays([*columns, number, lists, pa.array([w[1] for w in ways]), pa.array([w[2] for w in ways])], [*[f.name for f in kept], *[n for n, _ in _OUT]])
+            yield pa.RecordBatch.from_arrays([*columns, number, lists, pa.array([w[1] for w in ways]), pa.array([w[2] for w in ways]), restored], [*[f.name for f in kept], *[n for n, _ in _OUT]])
 
     return documents.mapInArrow(sampled, T.StructType([*kept, *[T.StructField(*f) for f in _OUT]]))
 
@@ -350,7 +395,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, *, pieces: str = "pieces"
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if ids is None else _pieces(name).decode(ids) for ids in batch.column(pieces).to_pylist()]
+            texts = [None if t is None else t.decode("utf-8", "replace") for t in _pieces(name).decode(batch.column(pieces)).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text])
 
     return encoded.mapInArrow(decoded, T.StructType([*encoded.schema.fields, T.StructField(text, T.StringType())]))

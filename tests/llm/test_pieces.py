@@ -6,6 +6,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ranklane.llm import pieces as P
@@ -17,11 +18,11 @@ TEXTS = [None, "", " ", "  two  spaces ", "Hello world", "a\nb\tc", "▁literal
 def test_round_trip(spark):
     df = spark.createDataFrame([*enumerate(TEXTS), (None, "null key"), (4, "Hello world")], "doc_id long, text string").withColumn("pieces", F.lit("clash"))
     out = P.sample_pieces(df, MODEL, k=3)
-    assert out.columns == ["doc_id", "sample", "pieces", "log_prob", "inclusion"]
+    assert out.columns == ["doc_id", "sample", "pieces", "log_prob", "inclusion", "restored"]
     rows = P.decode_pieces(out, MODEL).collect()
     for r in rows:
         assert r.text == ("null key" if r.doc_id is None else TEXTS[r.doc_id] or "")
-        assert r.log_prob <= 0 and 0 < r.inclusion <= 1
+        assert r.log_prob <= 0 and 0 < r.inclusion <= 1 and r.restored
     for i, text in enumerate(TEXTS):
         own = [tuple(r.pieces) for r in rows if r.doc_id == i and r.sample <= 3]
         assert len(set(own)) * (2 if text == "Hello world" else 1) == len(own)
@@ -57,7 +58,19 @@ def test_samples_follow_the_lattice_without_replacement():
     assert all(abs(math.exp(f[0][1]) - chance[tuple(f[0][0].tolist())]) < 1e-6 for f in found)
     every = P.sample(["an"], np.array([1]), pieces, len(b) + 3)[0]
     assert len(every) == len({tuple(w[0].tolist()) for w in every})
-    assert {w for w, p in b.items() if p > 1e-4} <= {tuple(w[0].tolist()) for w in every} <= set(b)
+    assert {tuple(w[0].tolist()) for w in every} == set(b)
+    word = ways("station", pieces)
+    for k in (len(word) - 1, len(word)):  # down to the rarest
+        found = P.sample(["station"], np.array([3]), pieces, k)[0]
+        assert len(found) == k == len({tuple(w[0].tolist()) for w in found}) and {tuple(w[0].tolist()) for w in found} <= set(word)
+
+
+def test_decoding_agrees_with_the_model(spark):
+    """Any pieces decode as the model decodes them, controls and unknown ones included."""
+    pieces = P.Pieces(MODEL)
+    rng = np.random.default_rng(2)
+    lists = [pieces.model.encode(t) for t in TEXTS if t] + [rng.integers(259, 32000, 30).tolist() for _ in range(200)] + [[1, 450, 2], [450, 0, 450], []]
+    assert [t.decode() for t in pieces.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist()] == [pieces.model.decode(i) for i in lists]
 
 
 def test_samples_do_not_depend_on_other_texts():
