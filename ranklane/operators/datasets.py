@@ -279,8 +279,8 @@ def item_log_q(split: DataFrame) -> DataFrame:
     """Natural log of each item's share of training positives."""
     pos = split.where((F.col("split") == "train") & (F.col("label") == 1))
     per = pos.groupBy("item_id").agg(F.count(F.lit(1)).alias("clicks"))
-    total = F.sum("clicks").over(Window.partitionBy(F.lit(0)))
-    return per.select("item_id", "clicks", F.log(F.col("clicks") / total).alias("log_q"))
+    total = pos.agg(F.count(F.lit(1)).alias("_total"))
+    return per.crossJoin(F.broadcast(total)).select("item_id", "clicks", F.log(F.col("clicks") / F.col("_total")).alias("log_q"))
 
 
 # Reference SQL (DuckDB dialect) at the default parameters, written with

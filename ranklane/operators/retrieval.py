@@ -1,12 +1,8 @@
 """Two-tower retrieval: user and item vectors, exact top-k by inner product
 for all users at once, the blended pool and recall evaluation.
 
-The item matrix is catalog-sized (it does not grow with traffic). It is
-broadcast in blocks of at most ``block_items`` rows; users stream through
-``mapInPandas`` in Arrow batches and each batch keeps only its top k per
-block, so the users x items score matrix is never materialised or
-shuffled. With several blocks the per-block winners are merged by a
-per-user ``row_number <= k`` (a window group limit).
+The search itself is in :mod:`ranklane.operators.inner_product`; the users x
+items score matrix is never materialised or shuffled.
 """
 
 from __future__ import annotations
@@ -23,10 +19,10 @@ from ranklane.config import CANDIDATE_POOL, GENRES, RECALL_KS
 from ranklane.functions import towers as tw
 from ranklane.functions.columns import smoothed_rate
 from ranklane.operators.datasets import genre_code
+from ranklane.operators.inner_product import BLOCK_ITEMS, ranks_of, top_products
 from ranklane.session import ship_package
 
 VEC = T.ArrayType(T.DoubleType())
-SCORE_CHUNK = 512
 
 
 def user_inputs(user_state: DataFrame, category_state: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
@@ -87,71 +83,10 @@ def embed_items(latest: DataFrame, tower: tw.Tower, genres: Sequence[str] = GENR
     return rows.mapInPandas(run, "id string, vec array<double>").withColumnRenamed("id", "item_id")
 
 
-MAX_CATALOG_ITEMS = 5_000_000
-
-
-def _item_blocks(items: DataFrame, block_items: int, max_items: int = MAX_CATALOG_ITEMS) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The item matrix in id order, split into blocks of at most
-    ``block_items`` rows for broadcasting. Its size is the catalog's, which
-    does not grow with traffic; a catalog beyond ``max_items`` is refused
-    rather than pulled through the driver."""
-    ordered = items.where(F.col("vec").isNotNull()).select("item_id", "vec")
-    n = ordered.count()
-    if n > max_items:
-        raise ValueError(f"{n} item vectors exceed the broadcast bound of {max_items}; raise max_items deliberately")
-    blocks = []
-    if n == 0:
-        return blocks
-    ranked = ordered.withColumn("_b", F.floor((F.row_number().over(Window.orderBy("item_id")) - 1) / block_items))
-    for b in range((n + block_items - 1) // block_items):
-        rows = ranked.where(F.col("_b") == b).orderBy("item_id").collect()
-        ids = np.array([r["item_id"] for r in rows], dtype=object)
-        mat = np.array([r["vec"] for r in rows], dtype=np.float64)
-        blocks.append((ids, mat))
-    return blocks
-
-
-def embedding_candidates(
-    user_vecs: DataFrame, items: DataFrame, k: int = CANDIDATE_POOL, block_items: int = 50_000
-) -> DataFrame:
+def embedding_candidates(user_vecs: DataFrame, items: DataFrame, k: int = CANDIDATE_POOL, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Per user, the top ``min(k, items)`` items by raw inner product, ties by
     item id; one row per ``(user_id, rank)``."""
-    spark = user_vecs.sparkSession
-    ship_package(spark)
-    blocks = _item_blocks(items, block_items)
-    schema = "user_id string, item_id string, score double"
-    parts = []
-    for ids, mat in blocks:
-        bc = spark.sparkContext.broadcast((ids, mat))
-
-        def run(batches: Iterator[pd.DataFrame], bc=bc) -> Iterator[pd.DataFrame]:
-            ids_, mat_ = bc.value
-            for b in batches:
-                b = b[b["vec"].notna()]
-                for start in range(0, len(b), SCORE_CHUNK):
-                    chunk = b.iloc[start : start + SCORE_CHUNK]
-                    if chunk.empty:
-                        continue
-                    u = np.stack(chunk["vec"].to_numpy()).astype(np.float64)
-                    idx, sc = tw.top_k(u @ mat_.T, k)
-                    m = idx.shape[1]
-                    yield pd.DataFrame(
-                        {
-                            "user_id": np.repeat(chunk["user_id"].to_numpy(), m),
-                            "item_id": ids_[idx.ravel()],
-                            "score": sc.ravel(),
-                        }
-                    )
-
-        parts.append(user_vecs.select("user_id", "vec").mapInPandas(run, schema))
-    if not parts:
-        return spark.createDataFrame([], "user_id string, rank int, item_id string, score double")
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-    ranked = merged.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
-    return ranked.select("user_id", "rank", "item_id", "score")
+    return top_products(user_vecs, items, k, block_items)
 
 
 def pool_row(popular: DataFrame) -> DataFrame:
@@ -199,38 +134,14 @@ def click_user_inputs(clicks: DataFrame, genres: Sequence[str] = GENRES) -> Data
     return clicks.select("event_id", "item_id", F.array(*x).alias("x"))
 
 
-def true_item_ranks(
-    clicks: DataFrame, tower: tw.Tower, items: DataFrame, block_items: int = 50_000
-) -> tuple[DataFrame, int]:
+def true_item_ranks(clicks: DataFrame, tower: tw.Tower, items: DataFrame, block_items: int = BLOCK_ITEMS) -> tuple[DataFrame, int]:
     """For each held-out click, the true rank of its item among all item
     vectors (number scoring higher, or equal with a smaller id); null when
-    the item has no vector. Only one number per click leaves the task."""
-    spark = clicks.sparkSession
-    ship_package(spark)
-    blocks = _item_blocks(items, block_items)
-    ids = np.concatenate([b[0] for b in blocks]) if blocks else np.array([], dtype=object)
-    mat = np.concatenate([b[1] for b in blocks]) if blocks else np.zeros((0, 1))
-    bc = spark.sparkContext.broadcast((tower, ids, mat))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tower_, ids_, mat_ = bc.value
-        pos = {v: i for i, v in enumerate(ids_)}
-        for b in batches:
-            for start in range(0, len(b), SCORE_CHUNK):
-                chunk = b.iloc[start : start + SCORE_CHUNK]
-                if chunk.empty:
-                    continue
-                target = np.array([pos.get(i, -1) for i in chunk["item_id"]])
-                ranks = np.full(len(chunk), np.nan)
-                known = target >= 0
-                if known.any():
-                    u = tw.user_vectors(tower_, np.stack(chunk["x"].to_numpy()[known]).astype(np.float64))
-                    ranks[known] = tw.true_ranks(u @ mat_.T, target[known])
-                yield pd.DataFrame({"event_id": chunk["event_id"], "true_rank": ranks})
-
-    out = click_user_inputs(clicks).mapInPandas(run, "event_id string, true_rank double")
-    rank = F.when(~F.isnan("true_rank"), F.col("true_rank").cast("long"))
-    return out.withColumn("true_rank", rank), len(ids)
+    the item has no vector. Also the number of item vectors."""
+    rows = click_user_inputs(clicks).withColumn("user_id", F.monotonically_increasing_id().cast("string")).checkpoint()
+    moments = embed_users(rows.select("user_id", "x"), tower).join(rows.select("user_id", "item_id"), "user_id")
+    ranks, count = ranks_of(moments, items, block_items)
+    return rows.select("user_id", "event_id").join(ranks, "user_id").select("event_id", "true_rank"), count
 
 
 def recall_at_k(ranks: DataFrame, ks: Sequence[int] = RECALL_KS) -> DataFrame:
@@ -252,12 +163,12 @@ def true_item_percentile(ranks: DataFrame, n_items: int) -> DataFrame:
 
 def recall_baselines(clicks: DataFrame, items: DataFrame, latest: DataFrame, ks: Sequence[int] = RECALL_KS) -> DataFrame:
     """Recall at K of the most-impressed list over vector items, and chance.
-    The ranking runs over the item dimension, whose size the catalog bounds."""
+    Only the list's first ``max(ks)`` items are put in order."""
     known = items.select("item_id").join(latest.select("item_id", "item_impressions_before"), "item_id", "left").fillna(0)
-    order = Window.orderBy(F.col("item_impressions_before").desc(), F.col("item_id").asc())
-    ranked = known.select("item_id", F.row_number().over(order).alias("_pos"))
+    best = [F.col("item_impressions_before").desc(), F.col("item_id").asc()]
+    ranked = known.orderBy(*best).limit(max(ks)).select("item_id", F.row_number().over(Window.orderBy(*best)).alias("_pos"))
     n = known.agg(F.count(F.lit(1)).alias("_n"))
-    hit = clicks.select("item_id").join(ranked, "item_id", "left")
+    hit = clicks.select("item_id").join(F.broadcast(ranked), "item_id", "left")
     aggs = [F.count(F.lit(1)).alias("_clicks")] + [F.count_if(F.col("_pos") <= k).alias(f"h{k}") for k in ks]
     wide = hit.agg(*aggs).crossJoin(n)
     rows = [
