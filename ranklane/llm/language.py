@@ -141,7 +141,7 @@ class LanguageModels:
         return names, np.where(letters > 0, 1 / lead.sum(axis=1), 0.0), entropy.min(axis=1), known
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text).cast(pa.large_binary())), 0).to_numpy(zero_copy_only=False))
         cuts = np.flatnonzero(np.diff(size // max_bytes, prepend=0)) if len(size) else []

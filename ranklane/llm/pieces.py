@@ -371,7 +371,7 @@ def sample_pieces(documents: DataFrame, model_file: str, *, key: str = "doc_id",
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(name)
-        for batch in _chunks(batches, text, 1 << 20):
+        for batch in _chunks(batches, text, 1 << 19):
             found = sample(batch.column(text).to_pylist(), batch.column("_seed").to_numpy(), pieces, k)
             rows = pa.array([i for i, ways in enumerate(found) for _ in ways], pa.int64())
             ways = [w for ways in found for w in ways]
