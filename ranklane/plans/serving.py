@@ -103,14 +103,15 @@ class Retrieval:
 
 
 def retrieval_for_requests(
-    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, mode: str = "two_tower_only", s: ServingState | None = None
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, mode: str = "two_tower_only", s: ServingState | None = None, popular: DataFrame | None = None
 ) -> Retrieval:
+    """Candidates of every valid request; ``popular`` takes the place of the all-time popularity pool."""
     s = s or serving_state(spark, root, as_of)
     requests = tables.rec_requests(spark, root)
     flags = sv.cold_start_flags(requests, s.user_state).checkpoint()
     warm_users = flags.where(~F.col("cold_start")).select("user_id").distinct()
     vecs = _user_vecs(s, warm_users).checkpoint()
-    popular = sv.popular_candidates(s.popularity, CANDIDATE_POOL)
+    popular = popular if popular is not None else sv.popular_candidates(s.popularity, CANDIDATE_POOL)
     pool = blend = None
     if mode == "two_tower_only":
         pool = rt.embedding_candidates(vecs, s.item_vectors, CANDIDATE_POOL)
@@ -136,17 +137,17 @@ def hydrate_candidates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
     )
 
 
-def _scored(r: Retrieval) -> DataFrame:
+def scored_candidates(r: Retrieval) -> DataFrame:
     h = _hydrated(r).join(r.flags.select("request_id", "cold_start", "k_eff"), "request_id")
     return h.withColumn("score", sv.heuristic(F.col("cold_start")))
 
 
 def heuristic_score(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _scored(retrieval_for_requests(spark, root, as_of)).select("request_id", "item_id", "score")
+    return scored_candidates(retrieval_for_requests(spark, root, as_of)).select("request_id", "item_id", "score")
 
 
 def recommend_with_heuristic(r: Retrieval) -> DataFrame:
-    scored = _scored(r).withColumn("model_score", F.lit(None).cast("double"))
+    scored = scored_candidates(r).withColumn("model_score", F.lit(None).cast("double"))
     slots = sv.top_k_slots(scored, F.lit(False))
     return sv.recommendation_columns(slots, F.lit(False))
 
@@ -170,7 +171,7 @@ def recommend_heuristic(
 def _model_scored(r: Retrieval, run) -> DataFrame:
     from ranklane.operators import ranker as rk
 
-    inputs = sv.serving_ranker_inputs(_scored(r), run.codes)
+    inputs = sv.serving_ranker_inputs(scored_candidates(r), run.codes)
     return rk.score(run.model, inputs, run.n_codes)
 
 

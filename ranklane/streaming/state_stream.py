@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ranklane.config import PAIR_TTL_HOURS, RECENT_ITEMS, USER_IDLE_DAYS
-from ranklane.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR
+from ranklane.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, truncate_to
 from ranklane.operators import state as st
 from ranklane.operators.events import EVENT_KEY
 
@@ -32,6 +32,14 @@ DEFAULT_LATENESS = "30 days"
 Step = Callable[[DataFrame], DataFrame]
 
 
+def minute_partials(ev: DataFrame) -> DataFrame:
+    return ev.groupBy(truncate_to(F.col("ts"), 60).alias("minute"), "event_type").agg(F.count(F.lit(1)).alias("events"))
+
+
+def merge_minutes(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("minute", "event_type").agg(F.sum("events").alias("events"))
+
+
 def partial_tables(recent: int = RECENT_ITEMS) -> dict[str, tuple[Step, Step]]:
     """How each partial table is built from events, and how its parts merge.
     ``recent`` is the number of clicks kept for a user."""
@@ -42,10 +50,11 @@ def partial_tables(recent: int = RECENT_ITEMS) -> dict[str, tuple[Step, Step]]:
         "pairs": (lambda ev: st.pair_partials(ev, int(PAIR_TTL_HOURS * MICROS_PER_HOUR)), st.merge_pairs),
         "items": (st.item_partials, st.merge_items),
         "popularity": (st.popularity_partials, st.merge_popularity),
+        "minutes": (minute_partials, merge_minutes),
     }
 
 
-PARTIALS = partial_tables()
+STATE_TABLES = ("user_days", "category_days", "recent_days", "pairs", "items", "popularity")
 
 EVENT_COLUMNS = ["event_id", "ts", "event_type", "user_id", "item_id", "category", "price_tier", "value"]
 
@@ -85,7 +94,7 @@ def start_state_stream(
     events: DataFrame,
     out: str,
     checkpoint: str,
-    tables: Sequence[str] = tuple(PARTIALS),
+    tables: Sequence[str] = STATE_TABLES,
     recent: int = RECENT_ITEMS,
     trigger_available_now: bool = True,
 ) -> StreamingQuery:
@@ -149,6 +158,11 @@ class StoredState:
     def item_state(self) -> DataFrame:
         return st.item_state_from_partials(self._merged("items"))
 
+    @cached_property
+    def events_per_minute(self) -> DataFrame:
+        """Events by minute and type over the whole stream, however late they came."""
+        return self._merged("minutes")
+
     @cached_property
     def popularity(self) -> DataFrame:
         return st.popularity_from_partials(self._merged("popularity"))
@@ -187,35 +201,6 @@ def read_windowed_popularity(spark: SparkSession, out: str) -> DataFrame:
     return latest.select("window_start", "window_end", "item_id", F.col("clicks").cast("long"))
 
 
-def events_per_minute_stream(
-    events: DataFrame, as_of, out: str, checkpoint: str, minutes: int = 15, lateness: str = DEFAULT_LATENESS
-) -> StreamingQuery:
-    """The dashboard's per-minute counts on a stream: one-minute event-time
-    windows over events in ``(as_of - minutes, as_of]``, in update mode."""
-    from ranklane.functions.columns import trailing
-
-    recent = deduplicated(events, lateness).where(trailing(F.col("ts"), as_of, minutes * 60))
-    counts = recent.groupBy(F.window("ts", "1 minute").alias("w"), "event_type").agg(F.count(F.lit(1)).alias("events"))
-    rows = counts.select(F.col("w.start").alias("minute"), "event_type", "events")
-
-    def sink(df: DataFrame, bid: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out}/batch_id={bid}")
-
-    return (
-        rows.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def read_events_per_minute(spark: SparkSession, out: str) -> DataFrame:
-    log = spark.read.parquet(out)
-    latest = log.groupBy("minute", "event_type").agg(F.max_by("events", "batch_id").alias("events"))
-    return latest.select("minute", "event_type", F.col("events").cast("long"))
-
-
 def windowed_popularity_batch(events: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
     """The batch form of windowed popularity, for comparison with the stream."""
     from ranklane.operators.events import distinct_events
@@ -235,7 +220,8 @@ def batch_state(events: DataFrame, as_of) -> OnlineState:
     work_root(events.sparkSession)
     ev = distinct_events(events.select(*EVENT_COLUMNS)).checkpoint(eager=True)
     merged = {}
-    for name, (build, merge) in PARTIALS.items():
+    for name in STATE_TABLES:
+        build, _ = partial_tables()[name]
         merged[name] = build(ev).checkpoint(eager=True)
     days = merged["user_days"]
     resets = st.resets_from_days(days, as_of).checkpoint(eager=True)

@@ -15,7 +15,7 @@ def test_flags_and_pool_match_sql(spark, request, tables):
 
 def test_heuristic_recommendations_match_brute_force(spark, sf001):
     r = serving.retrieval_for_requests(spark, sf001)
-    scored = serving._scored(r).toPandas()
+    scored = serving.scored_candidates(r).toPandas()
     recs = serving.recommend_with_heuristic(r).toPandas()
     for row in scored.itertuples():
         imps = row.impressions or 1

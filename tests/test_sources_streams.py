@@ -187,9 +187,9 @@ def test_windowed_streams_equal_batch(spark, sf001, tmp_path):
     got = ss.read_windowed_popularity(spark, str(tmp_path / "pop"))
     assert _rows(got) == _rows(ss.windowed_popularity_batch(events))
     src = replay.table_stream(spark, staged, S.EVENT_LOG, 1)
-    ss.events_per_minute_stream(src, DEFAULT_AS_OF, str(tmp_path / "epm"), str(tmp_path / "ck2"), minutes=600).awaitTermination()
-    got = ss.read_events_per_minute(spark, str(tmp_path / "epm"))
-    assert _rows(got) == _rows(mon.events_per_minute(events, DEFAULT_AS_OF, 600))
+    ss.start_state_stream(src, str(tmp_path / "epm"), str(tmp_path / "ck2"), ["minutes"]).awaitTermination()
+    got = ss.read_state(spark, str(tmp_path / "epm"), DEFAULT_AS_OF).events_per_minute
+    assert _rows(got) == _rows(mon.events_per_minute(events, DEFAULT_AS_OF, 60 * 24 * 60))
 
 
 def test_propensity_refuses_without_clicked_first_slot(spark):
