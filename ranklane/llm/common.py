@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -51,6 +52,14 @@ def text_hash(text: str) -> Column:
     return F.xxhash64(text)
 
 
+def give_back_memory() -> None:
+    """Return what this process has freed to the system. The GNU C library else keeps
+    most of it for good after many small objects."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only."""
     return F.translate(text, UPPER, LOWER)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ranklane.llm.blocks import encode, texts_of
-from ranklane.llm.common import distinct_sample, stored, text_hash
+from ranklane.llm.common import distinct_sample, give_back_memory, stored, text_hash
 from ranklane.session import ship_package
 
 ORDER = 4
@@ -173,6 +173,8 @@ def learn_languages(labelled: DataFrame, *, text: str = "text", lang: str = "lan
 
     known = sample.select("text").mapInArrow(measure, "entropy array<double>, letters double").toArrow()
     models.calibrate(np.array(known["entropy"].to_pylist()), known["letters"].to_numpy(), share, margin)
+    del words, by_language, own, known
+    give_back_memory()
     return models
 
 
