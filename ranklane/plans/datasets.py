@@ -23,9 +23,9 @@ def stored_ranking_set(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days
     return stored
 
 
-def stored_retrieval_set(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days_back=None) -> DataFrame:
+def stored_retrieval_set(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days_back=None, genres=GENRES) -> DataFrame:
     path = fresh_dir(spark, "retrieval_dataset")
-    ds.write_training_set(ds.retrieval_dataset(tables.event_log(spark, root), as_of, GENRES, days_back), path)
+    ds.write_training_set(ds.retrieval_dataset(tables.event_log(spark, root), as_of, genres, days_back), path)
     return spark.read.parquet(path)
 
 
@@ -49,12 +49,12 @@ def tower_feature_rows(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
     return ds.tower_features(split_retrieval_set(spark, root, as_of), GENRES)
 
 
-def ranking_dataset(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return stored_ranking_set(spark, root, as_of)
+def ranking_dataset(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days_back=None) -> DataFrame:
+    return stored_ranking_set(spark, root, as_of, days_back)
 
 
-def retrieval_dataset(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return stored_retrieval_set(spark, root, as_of)
+def retrieval_dataset(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days_back=None, genres=GENRES) -> DataFrame:
+    return stored_retrieval_set(spark, root, as_of, days_back, genres)
 
 
 def label_impressions(spark: SparkSession, root: str) -> DataFrame:
