@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from functools import cache
 from itertools import chain, islice, product
 
@@ -34,6 +34,7 @@ SPACE = 0x2581
 LITERAL = 1 << 24  # marks a U+2581 of the text itself, which is no space
 RARE = 1e-5  # sets of ways that are less likely than this within a cell are not opened
 AT_ONCE = 1 << 13  # draws made together, few enough for the processor's cache
+BELOW_ONE = np.nextafter(np.float32(1), np.float32(0))
 CELL = 64  # longer words are cut here; no piece crosses a cut
 
 
@@ -76,9 +77,12 @@ class Pieces:
             for column in signs.T[::-1]:
                 key = self.step(key, column)
             order = np.argsort(key)
-            some = np.zeros(1 << 18, bool)
-            some[key >> np.uint64(46)] = True
-            self.tables.append((some, key[order], own[order]))
+            key, own = key[order], own[order]
+            slot = (key >> np.uint64(46)).astype(np.int64)
+            some, first = np.zeros(1 << 18, bool), np.zeros(1 << 18, np.int32)
+            some[slot] = True
+            first[slot[::-1]] = np.arange(len(key))[::-1]  # the smallest of equal slots is written last
+            self.tables.append((some, first, np.bincount(slot).max(initial=0), key, own))
 
     @staticmethod
     def step(key: np.ndarray, sign: np.ndarray) -> np.ndarray:
@@ -87,12 +91,16 @@ class Pieces:
 
     def find(self, key: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Which of the hashed strings are pieces, and the pieces."""
-        some, keys, ids = self.tables[length - 1]
-        at = np.flatnonzero(some[key >> np.uint64(46)])
+        some, first, most, keys, ids = self.tables[length - 1]
+        slot = key >> np.uint64(46)
+        at = np.flatnonzero(some[slot])
         if not len(at):
             return at, at
-        i = np.minimum(np.searchsorted(keys, key[at]), len(keys) - 1)
-        hit = keys[i] == key[at]
+        i, wanted = first[slot[at]], key[at]
+        for _ in range(most - 1):
+            i += keys[i] < wanted
+            np.minimum(i, len(keys) - 1, out=i)
+        hit = keys[i] == wanted
         return at[hit], ids[i[hit]]
 
     def weights(self, ids: np.ndarray) -> np.ndarray:
@@ -217,7 +225,8 @@ class Lattices:
         left, rank, ids = int(self.size[cell]), self.rank[cell], []
         while left:
             place = self.level[left] + rank
-            length = min(1 + int(self.below[place].searchsorted(np.float32(rng.random()), side="right")), left)
+            u = min(np.float32(rng.random()), BELOW_ONE)  # rounding may have made it 1, which is beyond all pieces
+            length = min(1 + int(self.below[place].searchsorted(u, side="right")), left)
             ids.append(int(self.ids[place, length - 1]))
             left -= length
         return ids[::-1]
@@ -237,24 +246,17 @@ class Lattices:
         return min(float(self.pieces.weights(np.array(ids)).sum() - self.total[cell]), 0.0)
 
 
-def _top(draws: list[tuple], cells: np.ndarray, lattices: Lattices, k: int, rng: np.random.Generator) -> list[tuple[np.ndarray, float, float]]:
+def _top(cells: np.ndarray, lattices: Lattices, k: int, rng: np.random.Generator) -> Generator[int, tuple, list[tuple[np.ndarray, float, float]]]:
     """The ``k`` ways through one text with the largest perturbed log-probabilities: pieces, log-probability and inclusion score.
 
-    ``draws`` has ``k`` independent ways through all cells. A set of ways is given
-    by the words before a cell, and the ways of that cell that are taken already.
+    For each way it yields the first cell, and is sent an independent way through the
+    cells from there on. A set of ways is given by the words before a cell, and the
+    ways of that cell that are taken already.
     """
     sets, found, bound = [], [], rng.gumbel()
-    pick, at, banned = None, 0, []
-    for ids, counts, chance in draws:
-        edge = np.concatenate(([0], np.cumsum(counts)))
-        if pick is None:
-            way, ends, log = ids, edge, chance
-        else:
-            before, before_ends, before_log = pick
-            own, logp = _other(lattices, cells[at], banned, rng)
-            way = np.concatenate((before[: before_ends[at]], own, ids[edge[at + 1] :]))
-            sizes = np.concatenate((np.diff(before_ends)[:at], [len(own)], counts[at + 1 :]))
-            ends, log = np.concatenate(([0], np.cumsum(sizes))), np.concatenate((before_log[:at], [logp], chance[at + 1 :]))
+    draw = ids, counts, log = yield 0
+    way, ends, at, banned = ids, np.concatenate(([0], np.cumsum(counts))), 0, []
+    while True:
         found.append((way, float(log.sum()), bound))
         taken = [*banned, way[ends[at] : ends[at + 1]].tolist()] if len(cells) else []
         later = at + np.flatnonzero(log[at:] < -RARE)
@@ -268,15 +270,20 @@ def _top(draws: list[tuple], cells: np.ndarray, lattices: Lattices, k: int, rng:
             limits = -np.log(np.exp(-bound) + np.exp(-(mass + rng.gumbel(size=len(mass)))))
         sets.append((limits, (way, ends, log), at, taken))
         best = max(range(len(sets)), key=lambda i: sets[i][0].max(initial=-np.inf))
-        limits, pick, first, taken = sets[best]
+        limits, (before, before_ends, before_log), first, taken = sets[best]
         bound = limits.max(initial=-np.inf)
-        if bound == -np.inf:
+        if bound == -np.inf or len(found) == k:
             break
         at = int(limits.argmax())
         limits[at] = -np.inf
-        banned = taken if at == first else [pick[0][pick[1][at] : pick[1][at + 1]].tolist()]
+        banned = taken if at == first else [before[before_ends[at] : before_ends[at + 1]].tolist()]
+        ids, counts, chance = yield at + 1
+        own, logp = _other(lattices, cells[at], banned, rng)
+        way = np.concatenate((before[: before_ends[at]], own, ids))
+        ends = np.concatenate((before_ends[: at + 1], before_ends[at] + len(own) + np.concatenate(([0], np.cumsum(counts)))))
+        log = np.concatenate((before_log[:at], [logp], chance))
     ways = [(way, log, float(-np.expm1(-np.exp(min(log - bound, 50.0))))) for way, log, _ in found]
-    return ways if len(ways) == k else ways + _rare(ways, draws[0], cells, lattices, k)
+    return ways if len(ways) == k else ways + _rare(ways, draw, cells, lattices, k)
 
 
 def _rare(ways: list[tuple], draw: tuple, cells: np.ndarray, lattices: Lattices, k: int) -> list[tuple[np.ndarray, float, float]]:
@@ -329,14 +336,23 @@ def sample(texts: list[str | None], keys: np.ndarray, pieces: Pieces, k: int) ->
     sizes = np.array([lattices.cells[p].sum() for p in parts], np.int64)
     at = _ranges(np.zeros(len(texts), np.int64), sizes).astype(np.uint64)
     seeds = _mix(np.repeat(keys.astype(np.uint64), sizes)) + at * np.uint64(0xD6E8FEB86659FD93)
-    draws = [lattices.draw(cells, _mix(seeds + np.uint64(i))) for i in range(k)]
-    ends = [np.concatenate(([0], np.cumsum(counts))) for _, counts, _ in draws]
-    out, begin = [], 0
-    for key, size in zip(keys.tolist(), sizes.tolist()):
-        to = begin + size
-        own = [(ids[e[begin] : e[to]], counts[begin:to], chance[begin:to]) for (ids, counts, chance), e in zip(draws, ends)]
-        out.append(_top(own, cells[begin:to], lattices, k, np.random.Generator(np.random.SFC64(key % 2**63))))
-        begin = to
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
+    searches = [_top(cells[b:e], lattices, k, np.random.Generator(np.random.SFC64(key % 2**63))) for key, b, e in zip(keys.tolist(), begins, ends)]
+    out, going, first = [[]] * len(texts), np.arange(len(texts)), np.array([next(s) for s in searches], np.int64)
+    for i in range(k):
+        counts_of = sizes[going] - first
+        wanted = _ranges(begins[going] + first, counts_of)
+        ids, counts, chance = lattices.draw(cells[wanted], _mix(seeds[wanted] + np.uint64(i)))
+        edge = np.concatenate(([0], np.cumsum(counts)))
+        to = np.cumsum(counts_of)
+        on = []
+        for n, b, e in zip(going.tolist(), (to - counts_of).tolist(), to.tolist()):
+            try:
+                on.append((n, searches[n].send((ids[edge[b] : edge[e]], counts[b:e], chance[b:e]))))
+            except StopIteration as done:
+                out[n] = done.value
+        going, first = np.array(on, np.int64).reshape(-1, 2).T
     return out
 
 
@@ -371,7 +387,7 @@ def sample_pieces(documents: DataFrame, model_file: str, *, key: str = "doc_id",
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(name)
-        for batch in _chunks(batches, text, 1 << 19):
+        for batch in _chunks(batches, text, 1 << 20):
             found = sample(batch.column(text).to_pylist(), batch.column("_seed").to_numpy(), pieces, k)
             rows = pa.array([i for i, ways in enumerate(found) for _ in ways], pa.int64())
             ways = [w for ways in found for w in ways]

@@ -78,3 +78,17 @@ def test_samples_do_not_depend_on_other_texts():
     alone = P.sample(["some words here"], np.array([5]), pieces, 3)[0]
     among = P.sample(["other", "some words here", None], np.array([1, 5, 2]), pieces, 3)[1]
     assert [w[0].tolist() for w in alone] == [w[0].tolist() for w in among]
+
+
+def test_the_largest_random_number_still_draws_a_piece():
+    class Largest:
+        """Made up for the test: it always draws the double just below one, which single precision rounds to one."""
+
+        def random(self):
+            return float(np.nextafter(1, 0))
+
+    pieces = P.Pieces(MODEL)
+    lattices = P.Lattices(["the", "station", "zqzqj", "x" * 300], pieces)
+    for cell, size in enumerate(lattices.size):
+        ids = lattices.draw_one(cell, Largest())
+        assert min(ids) >= 0 and sum(len(pieces.model.id_to_piece(i)) for i in ids) == size
