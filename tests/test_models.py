@@ -104,6 +104,15 @@ def test_ranker_learns_planted_signal(spark):
     assert model_auc > best_auc - 0.03 and model_auc > popularity_auc + 0.15
 
 
+def test_ranker_trains_on_different_rows_only(spark):
+    """However often rows repeat, trees read each once, with the weight of all."""
+    row = {**{c: 0.0 for c in rk.BINNED}, **{f"_x_{c}": 1.0 for c in rk.FEW_VALUES}, "label": 1.0, "_is_valid": False, "weight": 1.5}
+    rows = spark.createDataFrame([{**row, rk.BINNED[0]: float(i % 200)} for i in range(4000)])
+    merged = rk.merged_rows(rows, rk._binning(rows))
+    assert merged.count() <= rk.BINS
+    assert merged.agg(F.sum("weight")).first()[0] == 6000
+
+
 def test_towers_learn_planted_signal(spark):
     from ranklane.functions.tower_training import to_towers
     from ranklane.operators import two_tower as ttw
