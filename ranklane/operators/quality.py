@@ -154,11 +154,12 @@ def validate_log(events: DataFrame, items: DataFrame) -> DataFrame:
         .unionByName(fatigue)
         .unionByName(diurnal)
     )
-    overall = checks.agg(F.bool_and("passed").alias("passed")).select(
-        F.lit("all").alias("check"), F.lit(None).cast("double").alias("observed"),
-        F.lit(None).cast("double").alias("threshold"), "passed",
-    )
-    return checks.unionByName(overall)
+    # The few verdicts are gathered into one row, so that adding "all" doesn't run every check again.
+    row = F.struct("check", "observed", "threshold", "passed")
+    every = checks.agg(F.collect_list(row).alias("rows"), F.bool_and("passed").alias("passed"))
+    none = F.lit(None).cast("double")
+    overall = F.array(F.struct(F.lit("all").alias("check"), none.alias("observed"), none.alias("threshold"), F.col("passed").alias("passed")))
+    return every.select(F.explode(F.concat("rows", overall)).alias("r")).select("r.*")
 
 
 # Reference SQL (DuckDB dialect), used to test the audits above.
