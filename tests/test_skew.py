@@ -6,6 +6,8 @@ import random
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ranklane import schema as S
 from ranklane.config import DEFAULT_AS_OF
 from ranklane.functions.columns import MICROS_PER_HOUR
@@ -94,3 +96,17 @@ def test_later_events_never_change_earlier_rows(spark, sf001):
     rf = ds.retrieval_dataset(events, DEFAULT_AS_OF).where(F.col("ts") < F.lit(cut)).drop("label")
     re_ = ds.retrieval_dataset(events.where(F.col("ts") < F.lit(cut)), DEFAULT_AS_OF).drop("label")
     assert sorted(map(tuple, rf.collect())) == sorted(map(tuple, re_.collect()))
+
+
+def test_training_rows_come_in_ranges_of_time(spark):
+    """The hours of the set's partitions don't overlap, so storing it in order takes no further shuffle."""
+    events = spark.createDataFrame(_made_up_events(), S.EVENT_LOG)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        hour = F.date_trunc("hour", "ts")
+        parts = ds.ranking_dataset(events).groupBy(F.spark_partition_id()).agg(F.min(hour).alias("first"), F.max(hour).alias("last")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted((p["first"], p["last"]) for p in parts)
+    assert len(parts) > 1
+    assert all(a[1] < b[0] for a, b in zip(parts, parts[1:]))
