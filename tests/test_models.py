@@ -113,6 +113,14 @@ def test_ranker_trains_on_different_rows_only(spark):
     assert merged.agg(F.sum("weight")).first()[0] == 6000
 
 
+def test_trees_read_equal_parts_on_every_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000 * cores, 1, cores + 1)
+    for most, parts in ((10_000, cores), (600, 2 * cores)):
+        sizes = [r["count"] for r in rk.dealt_evenly(rows, 1000 * cores, most).groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == parts and max(sizes) < 1.1 * min(sizes)
+
+
 def test_towers_learn_planted_signal(spark):
     from ranklane.functions.tower_training import to_towers
     from ranklane.operators import two_tower as ttw
