@@ -60,6 +60,23 @@ def _keys(steps: bytes) -> np.ndarray:
     return np.cumsum(_counts(steps, 1)[0].view(np.uint64), dtype=np.uint64)
 
 
+def _pack_pairs(context: np.ndarray, word: np.ndarray, seen: np.ndarray) -> bytes:
+    """Pairs sorted by context, each context written once with a bit at its first pair."""
+    first = np.append(True, context[1:] != context[:-1])
+    counts = np.ascontiguousarray(seen.astype("<u4")).view(np.uint8).reshape(-1, 4).T
+    return b"".join((len(word).to_bytes(8, "little"), word.tobytes(), counts.tobytes(), np.packbits(first).tobytes(), context[first].tobytes()))
+
+
+def _unpack_pairs(sent: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    n = int.from_bytes(sent[:8], "little")
+    word = np.frombuffer(sent, np.uint64, n, 8)
+    counts = np.ascontiguousarray(np.frombuffer(sent, np.uint8, 4 * n, 8 + 8 * n).reshape(4, -1).T).view("<u4")[:, 0]
+    bits = -(-n // 8)
+    first = np.unpackbits(np.frombuffer(sent, np.uint8, bits, 8 + 12 * n), count=n)
+    context = np.frombuffer(sent, np.uint64, -1, 8 + 12 * n + bits)
+    return context[np.cumsum(first, dtype=np.int64) - 1], word, counts
+
+
 class Tokens:
     """A block's tokens in order (each text's words, then one end), and its distinct pairs of a word and the one before, sorted by cell."""
 
@@ -89,14 +106,15 @@ def ask_pairs(row: dict, text: str, learn: str, buckets: int) -> Iterator[tuple[
     seen = np.bincount(tokens.pair, learned, len(tokens.word)).astype(np.uint32)
     for cell, (a, b) in enumerate(zip(tokens.edges[:-1], tokens.edges[1:])):
         if b > a:
-            yield cell, _steps(tokens.context[a:b]) + tokens.word[a:b].tobytes() + seen[a:b].tobytes()
+            yield cell, _pack_pairs(tokens.context[a:b], tokens.word[a:b], seen[a:b])
 
 
 def open_cell(sent: list[bytes]) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
     """A cell's distinct words, its pairs as places in them with their customers, and where each block's pairs are among these."""
-    sizes = [len(s) // 20 for s in sent]
-    context = np.concatenate([_keys(s[: 8 * n]) for s, n in zip(sent, sizes)])
-    word, seen = (np.concatenate([np.frombuffer(s, t, n, at * n) for s, n in zip(sent, sizes)]) for t, at in ((np.uint64, 8), (np.uint32, 16)))
+    parts = [_unpack_pairs(s) for s in sent]
+    sizes = [len(word) for _, word, _ in parts]
+    context, word, seen = (np.concatenate(p) for p in zip(*parts))
+    del parts
     words, ends = np.unique(np.concatenate((context, word)), return_inverse=True)
     context, word = ends.reshape(2, -1)
     pairs, pair = np.unique(context * len(words) + word, return_inverse=True)

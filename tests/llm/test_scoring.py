@@ -76,3 +76,13 @@ def test_nothing_to_learn_from(spark):
     row = scoring.score_texts(df).first()
     assert row.n_known == 0 and row.train_tokens == 0 and math.isfinite(row.score)
     assert scoring.score_texts(df.limit(0)).count() == 0
+
+
+def test_pairs_travel_with_each_context_once():
+    rng = np.random.default_rng(4)
+    context = np.sort(rng.integers(0, 50, 1001).astype(np.uint64))
+    word, seen = rng.integers(0, 1 << 63, 1001).astype(np.uint64), rng.integers(0, 1 << 32, 1001).astype(np.uint32)
+    sent = scoring._pack_pairs(context, word, seen)
+    assert len(sent) < 13 * 1001
+    for got, want in zip(scoring._unpack_pairs(sent), (context, word, seen)):
+        assert np.array_equal(got, want)
