@@ -56,6 +56,17 @@ def test_softmax_gradient():
         assert (lp - lm) / 2e-6 == pytest.approx(g[k][i], rel=1e-4, abs=1e-6)
 
 
+def test_tiny_chances_stay_in_normal_range():
+    # Made-up inputs, wide enough for chances far below the range of doubles.
+    rng = np.random.default_rng(2)
+    p = tt.init_params(rng, 12, 4, 10, 8, 16, 8)
+    zu, zi, logq = 30 * rng.normal(size=(64, 12)), 30 * rng.normal(size=(64, 4)), rng.normal(size=64)
+    codes, items = rng.integers(0, 10, 64), rng.integers(0, 40, 64)
+    with np.errstate(under="raise"):
+        loss, g = tt.batch_loss(p, zu, codes, zi, items, logq, 0.1)
+    assert np.isfinite(loss) and all(np.isfinite(g[k]).all() for k in tt.PARAMS)
+
+
 def test_ranker_round_trip(spark, sf001):
     run = evaluation.fit_ranker(spark, sf001, max_iter=20)
     model, codes, meta = rk.load_ranker(spark, run.path)
