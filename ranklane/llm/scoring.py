@@ -32,23 +32,43 @@ END = np.uint64(1)  # stands among the hashes of words for the end of a text
 STRENGTH = 1.0
 
 
+def _apart(numbers: np.ndarray) -> bytes:
+    """The first bytes of all ``numbers``, then their second bytes, and so on. Copied plane
+    by plane, which takes a tenth of the time of writing out a transposed array."""
+    own = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize)
+    planes = np.empty(own.shape[::-1], np.uint8)
+    for i, plane in enumerate(planes):
+        plane[:] = own[:, i]
+    return planes.tobytes()
+
+
+def _together(planes: np.ndarray, kind: str) -> np.ndarray:
+    """The numbers whose bytes ``_apart`` has set apart."""
+    planes = planes.reshape(np.dtype(kind).itemsize, -1)
+    own = np.zeros(planes.shape[::-1], np.uint8)
+    for i, plane in enumerate(planes):
+        if plane.any():
+            own[:, i] = plane
+    return own.view(kind)[:, 0]
+
+
 def _planes(counts: np.ndarray) -> bytes:
     """64-bit counts with all their first bytes first, and so on, since most are small and then compress well."""
-    return np.ascontiguousarray(counts.astype("<i8")).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return _apart(counts.astype("<i8", copy=False))
 
 
 def _counts(planes: bytes, rows: int) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view("<i8").reshape(rows, -1)
+    return _together(np.frombuffer(planes, np.uint8), "<i8").reshape(rows, -1)
 
 
 def _logs(chance: np.ndarray) -> bytes:
     """Probabilities as their log10 in steps of 1/4096, the first bytes of all before the second ones."""
     steps = np.rint(np.clip(np.log10(chance) * -4096, 0, 65535)).astype(">u2")
-    return steps.view(np.uint8).reshape(-1, 2).T.tobytes()
+    return _apart(steps)
 
 
 def _logs_back(steps: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(steps, np.uint8).reshape(2, -1).T).view(">u2")[:, 0] / -4096
+    return _together(np.frombuffer(steps, np.uint8), ">u2") / -4096
 
 
 def _steps(keys: np.ndarray) -> bytes:
@@ -63,14 +83,13 @@ def _keys(steps: bytes) -> np.ndarray:
 def _pack_pairs(context: np.ndarray, word: np.ndarray, seen: np.ndarray) -> bytes:
     """Pairs sorted by context, each context written once with a bit at its first pair."""
     first = np.append(True, context[1:] != context[:-1])
-    counts = np.ascontiguousarray(seen.astype("<u4")).view(np.uint8).reshape(-1, 4).T
-    return b"".join((len(word).to_bytes(8, "little"), word.tobytes(), counts.tobytes(), np.packbits(first).tobytes(), context[first].tobytes()))
+    return b"".join((len(word).to_bytes(8, "little"), word.tobytes(), _apart(seen.astype("<u4", copy=False)), np.packbits(first).tobytes(), context[first].tobytes()))
 
 
 def _unpack_pairs(sent: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = int.from_bytes(sent[:8], "little")
     word = np.frombuffer(sent, np.uint64, n, 8)
-    counts = np.ascontiguousarray(np.frombuffer(sent, np.uint8, 4 * n, 8 + 8 * n).reshape(4, -1).T).view("<u4")[:, 0]
+    counts = _together(np.frombuffer(sent, np.uint8, 4 * n, 8 + 8 * n), "<u4")
     bits = -(-n // 8)
     first = np.unpackbits(np.frombuffer(sent, np.uint8, bits, 8 + 12 * n), count=n)
     context = np.frombuffer(sent, np.uint64, -1, 8 + 12 * n + bits)
@@ -174,6 +193,12 @@ class Restaurants:
         return (self.customers - self.discount * tables + self.new) / (STRENGTH + self.all_customers)
 
 
+def _coins(odds: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """What ``rng.binomial(1, odds)`` draws, in a fraction of its time."""
+    luck = rng.random(len(odds))
+    return np.where(odds > 0.5, luck <= odds, luck > 1 - odds)
+
+
 def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Tables that each word takes when its customers sit down in turn; ``new``
     weighs a new table. The first 16 come one by one, later ones in groups of a
@@ -181,10 +206,10 @@ def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random
     tables = np.minimum(customers, 1)
     at, seated = np.flatnonzero(customers > 1), 1
     while len(at):
-        come = np.minimum(customers[at] - seated, max(1, seated // 16))
-        odds = new[at] / (new[at] + seated - discount * tables[at])
-        tables[at] += rng.binomial(come, np.clip(odds, 0, 1))
-        seated += max(1, seated // 16)
+        group = max(1, seated // 16)
+        odds = np.clip(new[at] / (new[at] + seated - discount * tables[at]), 0, 1)
+        tables[at] += _coins(odds, rng) if group == 1 else rng.binomial(np.minimum(customers[at] - seated, group), odds)
+        seated += group
         at = at[customers[at] > seated]
     return tables
 
@@ -239,8 +264,8 @@ def _replies(batches: Iterator[pa.RecordBatch], seed: int, steps: range) -> Iter
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
-            for block, answer in _reply(row, seed, steps):
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([row["block"]], pa.int32()), pa.array([answer], pa.binary())], ["block", "bucket", "answer"])
+            told, answers = zip(*_reply(row, seed, steps))
+            yield pa.RecordBatch.from_arrays([pa.array(told, pa.int64()), pa.array([row["block"]] * len(told), pa.int32()), pa.array(answers, pa.binary())], ["block", "bucket", "answer"])
 
 
 def _score(batches: Iterator[pa.RecordBatch], text: str, buckets: int) -> Iterator[pa.RecordBatch]:

@@ -86,3 +86,18 @@ def test_pairs_travel_with_each_context_once():
     assert len(sent) < 13 * 1001
     for got, want in zip(scoring._unpack_pairs(sent), (context, word, seen)):
         assert np.array_equal(got, want)
+
+
+def test_bytes_are_set_apart_and_put_together():
+    rng = np.random.default_rng(6)
+    for kind in ("<i8", "<u4", ">u2"):
+        for numbers in (rng.integers(0, 1 << 15, 1001).astype(kind), np.zeros(0, kind)):
+            apart = scoring._apart(numbers)
+            assert apart == numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+            assert np.array_equal(scoring._together(np.frombuffer(apart, np.uint8), kind), numbers)
+
+
+def test_coins_are_draws_of_a_binomial():
+    odds = np.append(np.random.default_rng(7).random(5000), [0.5, 1.0])
+    coins = scoring._coins(odds, np.random.default_rng(8))
+    assert np.array_equal(coins, np.random.default_rng(8).binomial(1, odds))
